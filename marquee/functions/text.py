@@ -47,4 +47,4 @@ def word_split(col: Column) -> Column:
 
 def trim_json_space(col: Column) -> Column:
     """Strip JSON white space (space, tab, CR, LF) from both ends."""
-    return F.regexp_replace(col, "^[ \t\r\n]+|[ \t\r\n]+\\z", "")
+    return F.btrim(col, F.lit(" \t\r\n"))

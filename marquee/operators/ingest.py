@@ -90,12 +90,12 @@ def parse_vector_lines(lines: DataFrame, dims: int = 16) -> DataFrame:
     """
     tokens = F.split(F.rtrim(F.col("value")), " ", -1)
     numbers = F.transform(tokens, lambda t: F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
-    ok = (
-        (F.size(tokens) == F.lit(dims))
-        & F.forall(numbers, lambda x: x.isNotNull() & finite(x))
-    )
-    return lines.withColumn("valid", F.coalesce(ok, F.lit(False))).withColumn(
-        "features", F.when(F.col("valid"), numbers)
+    staged = with_computed(lines, "_n", F.when(F.size(tokens) == F.lit(dims), numbers))
+    ok = F.forall(F.col("_n"), lambda x: x.isNotNull() & finite(x))
+    return (
+        staged.withColumn("valid", F.coalesce(ok, F.lit(False)))
+        .withColumn("features", F.when(F.col("valid"), F.col("_n")))
+        .drop("_n")
     )
 
 
@@ -112,6 +112,17 @@ def vector_line_quarantine(parsed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- JSON messages
 
 
+def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    The value comes out of a one-row ``inline`` generator. Filters on later
+    columns cannot be pushed beneath a generator, so the optimizer cannot
+    copy an expensive expression (such as a JSON parse) into every
+    predicate and projection that uses it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def _json_object(value: Column) -> Column:
     """A VARIANT of the message when it is exactly one JSON object.
 
@@ -138,7 +149,7 @@ def decode_views(messages: DataFrame) -> DataFrame:
     user = json_field_integer(v, "user")
     valid = F.coalesce(ts.isNotNull() & item.isNotNull() & user.isNotNull(), F.lit(False))
     return (
-        messages.withColumn("_v", _json_object(F.col("value")))
+        with_computed(messages, "_v", _json_object(F.col("value")))
         .withColumn("valid", valid)
         .withColumn("ts_raw", F.when(F.col("valid"), ts))
         .withColumn("item_id", F.when(F.col("valid"), item))
@@ -171,7 +182,7 @@ def decode_rating_events(messages: DataFrame) -> DataFrame:
         F.lit(False),
     )
     return (
-        messages.withColumn("_v", _json_object(F.col("value")))
+        with_computed(messages, "_v", _json_object(F.col("value")))
         .withColumn("valid", valid)
         .withColumn("ts_raw", F.when(F.col("valid"), ts))
         .withColumn("user_id", F.when(F.col("valid"), user))

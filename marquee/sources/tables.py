@@ -10,10 +10,18 @@ MESSAGE_SCHEMA = (
 )
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``.
 
     Parquet keeps column statistics, so filters and projections applied
-    later are pushed into the scan.
+    later are pushed into the scan. A table stored as fewer splits than the
+    cluster has cores (a small file with one row group) is spread over all
+    cores, since decoding is the costly step; large tables already have far
+    more splits than cores and are read as they are.
     """
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
