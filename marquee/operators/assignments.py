@@ -94,3 +94,16 @@ def tag_views_as_of(views: DataFrame, writes: DataFrame) -> DataFrame:
         & (iv["valid_to"].isNull() | (views["arrival"] < iv["valid_to"]))
     )
     return views.join(iv, cond, "left").select(views["*"], iv["cluster_id"])
+
+
+def segment_transitions(writes: DataFrame) -> DataFrame:
+    """``from_cluster, to_cluster, users``: moves between consecutive writes.
+
+    A user's writes are few, so ordering them per user is cheap; the moves
+    are then counted with a partial aggregate.
+    """
+    order = Window.partitionBy("user_id").orderBy("write_seq")
+    moves = writes.select(
+        "user_id", F.lag("cluster_id").over(order).alias("from_cluster"), F.col("cluster_id").alias("to_cluster")
+    ).where(F.col("from_cluster").isNotNull() & (F.col("from_cluster") != F.col("to_cluster")))
+    return moves.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("moves"))

@@ -157,3 +157,13 @@ def rating_bulk_requests(spark: SparkSession, root: str, out: str | None = None)
     out = out or job_folder(spark, "rating_bulk_outbox")
     write_table(reqs, out)
     return spark.read.parquet(out)
+
+
+def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Users moving between segments from one write to the next.
+
+    Each user's writes are ordered by ``write_seq``; a write whose segment
+    differs from the user's previous write is a move from the old segment
+    to the new one. Retries of the same segment are not moves.
+    """
+    return asg.segment_transitions(read_table(spark, root, "segment_writes"))

@@ -130,3 +130,19 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rating lines with file, line number, raw text and reason."""
+    return ingest.rating_line_quarantine(parsed_rating_lines(spark, root))
+
+
+def view_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Views set aside: undecodable messages, and valid views by users with
+    no current segment, each with its raw value and a reason."""
+    decoded = ingest.decode_views(read_table(spark, root, "view_messages"))
+    current = current_assignments(read_table(spark, root, "segment_writes"))
+    bad = decoded.where(~F.col("valid")).withColumn("reason", F.lit("undecodable"))
+    unknown = unknown_user_views(decoded.where("valid"), current).withColumn("reason", F.lit("unknown_user"))
+    cols = ["partition", "offset", "arrival", F.col("value").alias("raw"), "reason"]
+    return bad.select(*cols).unionByName(unknown.select(*cols))

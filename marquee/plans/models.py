@@ -156,3 +156,20 @@ def vector_clustering_report(spark: SparkSession, root: str, model_dir: str | No
     return km.clustering_cost(v, c.centers).select(
         "cost", km.centers_literal(c.centers).alias("centers"), probe.cast("int").alias("probe_cluster")
     )
+
+
+def item_segment_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """The item segment model: ``cluster_id, center, size``."""
+    return seg.segment_centroids(seg.segment_items(ratings(spark, root)))
+
+
+def als_training_error(spark: SparkSession, root: str) -> DataFrame:
+    """One row: ratings, the fit's root mean squared error over all of them
+    (repeats included) and the ratings' standard deviation."""
+    r = ratings(spark, root)
+    fitted = fitted_values(r, fit_factors(r))
+    return r.join(fitted, ["user_id", "movie_id"]).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"),
+        F.stddev_pop("rating").alias("rating_stddev"),
+    )
