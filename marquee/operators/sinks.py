@@ -21,12 +21,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
-def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a
-    replayed batch, so a restarted stream never counts a batch twice."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 def deliver(df: DataFrame, sender: Callable[[Iterable[Row]], None]) -> None:
     """Hand every row to ``sender``, one call per partition, on the executors.
 

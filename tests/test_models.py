@@ -138,3 +138,24 @@ def test_vector_clustering_report(spark, sf0001):
     c = np.array(row["centers"])
     assert row["cost"] == pytest.approx(((v[:, None, :] - c[None]) ** 2).sum(axis=2).min(axis=1).sum(), rel=1e-9)
     assert row["probe_cluster"] == int(((c - 1.0) ** 2).sum(axis=1).argmin())
+
+
+def test_factor_statistics_match_numpy(spark, sf0001, factors):
+    from marquee.operators.factors import factor_statistics
+
+    stats = {(r["side"], r["dim"]): (r["mean"], r["variance"]) for r in factor_statistics(factors).collect()}
+    users = np.array([r["features"] for r in factors.user_factors.collect()])
+    items = np.array([r["features"] for r in factors.item_factors.collect()])
+    for side, m in (("user", users), ("item", items)):
+        for d in range(m.shape[1]):
+            mean, var = stats[(side, d)]
+            assert mean == pytest.approx(m[:, d].mean(), abs=1e-9)
+            assert var == pytest.approx(m[:, d].var(ddof=1), rel=1e-6, abs=1e-12)
+
+
+def test_segment_transitions_and_item_centroids(spark, sf0001):
+    moves = models.item_segment_centroids(spark, sf0001)
+    r = ingestion.ratings(spark, sf0001)
+    assert moves.agg(F.sum("size")).first()[0] == r.select("movie_id").distinct().count()
+    fit = models.als_training_error(spark, sf0001).first()
+    assert fit["ratings"] == r.count() and fit["rmse"] < fit["rating_stddev"]
