@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
+from pyspark.storagelevel import StorageLevel
 
 # Settings of the taste model.
 RANK = 50
@@ -52,38 +53,41 @@ def fit_factors(
     (checked with one aggregate); otherwise they are mapped to dense indexes
     and the factor tables are joined back to the original ids.
     """
-    bounds = ratings.agg(
-        F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")
-    ).first()
-    fits = all(b is None or _INT_MIN <= b <= _INT_MAX for b in bounds)
-    user_map = item_map = None
-    if fits:
-        data = ratings.select(
-            F.col("user_id").cast(IntegerType()).alias("_u"),
-            F.col("movie_id").cast(IntegerType()).alias("_i"),
-            F.col("rating").cast("float").alias("_r"),
-        )
-    else:
-        user_map = _dense_ids(ratings, "user_id")
-        item_map = _dense_ids(ratings, "movie_id")
-        data = (
-            ratings.join(user_map, "user_id")
-            .withColumnRenamed("_idx", "_u")
-            .join(item_map, "movie_id")
-            .withColumnRenamed("_idx", "_i")
-            .select("_u", "_i", F.col("rating").cast("float").alias("_r"))
+    # ALS reads its input more than once; keep the three columns it needs.
+    base = ratings.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bounds = base.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
+        fits = all(b is None or _INT_MIN <= b <= _INT_MAX for b in bounds)
+        user_map = item_map = None
+        if fits:
+            data = base.select(
+                F.col("user_id").cast(IntegerType()).alias("_u"),
+                F.col("movie_id").cast(IntegerType()).alias("_i"),
+                F.col("rating").cast("float").alias("_r"),
+            )
+        else:
+            user_map = _dense_ids(base, "user_id").persist()
+            item_map = _dense_ids(base, "movie_id").persist()
+            data = (
+                base.join(user_map, "user_id")
+                .withColumnRenamed("_idx", "_u")
+                .join(item_map, "movie_id")
+                .withColumnRenamed("_idx", "_i")
+                .select("_u", "_i", F.col("rating").cast("float").alias("_r"))
+            )
+        als = ALS(
+            rank=rank,
+            maxIter=max_iter,
+            regParam=reg_param,
+            seed=seed,
+            implicitPrefs=False,
+            userCol="_u",
+            itemCol="_i",
+            ratingCol="_r",
         )
-    als = ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg_param,
-        seed=seed,
-        implicitPrefs=False,
-        userCol="_u",
-        itemCol="_i",
-        ratingCol="_r",
-    )
-    model = als.fit(data)
+        model = als.fit(data)
+    finally:
+        base.unpersist()
     users = model.userFactors.select(
         F.col("id").alias("_idx"), F.col("features").cast("array<double>").alias("features")
     )

@@ -45,23 +45,29 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     are ignored. There is no quoting. Adds ``user_id``, ``movie_id``,
     ``rating`` (null when rejected), ``valid`` and ``reason``.
     """
-    fields = F.split(F.col("value"), ",", -1)
-    user = strict_bigint(F.try_element_at(fields, F.lit(1)))
-    movie = strict_bigint(F.try_element_at(fields, F.lit(2)))
-    rating = strict_double(F.try_element_at(fields, F.lit(3)))
+    staged = with_computed(lines, "_f", F.split(F.col("value"), ",", -1))
+    fields = F.col("_f")
+    parsed = F.struct(
+        F.size(fields).alias("n"),
+        strict_bigint(F.try_element_at(fields, F.lit(1))).alias("user"),
+        strict_bigint(F.try_element_at(fields, F.lit(2))).alias("movie"),
+        strict_double(F.try_element_at(fields, F.lit(3))).alias("rating"),
+    )
+    p = F.col("_p")
     reason = (
-        F.when(F.size(fields) < 3, F.lit("too_few_fields"))
-        .when(user.isNull(), F.lit("bad_user"))
-        .when(movie.isNull(), F.lit("bad_movie"))
-        .when(rating.isNull(), F.lit("bad_rating"))
+        F.when(p["n"] < 3, F.lit("too_few_fields"))
+        .when(p["user"].isNull(), F.lit("bad_user"))
+        .when(p["movie"].isNull(), F.lit("bad_movie"))
+        .when(p["rating"].isNull(), F.lit("bad_rating"))
     )
-    valid = reason.isNull()
     return (
-        lines.withColumn("reason", reason)
-        .withColumn("valid", valid)
-        .withColumn("user_id", F.when(valid, user))
-        .withColumn("movie_id", F.when(valid, movie))
-        .withColumn("rating", F.when(valid, rating))
+        with_computed(staged, "_p", parsed)
+        .withColumn("reason", reason)
+        .withColumn("valid", F.col("reason").isNull())
+        .withColumn("user_id", F.when(F.col("valid"), p["user"]))
+        .withColumn("movie_id", F.when(F.col("valid"), p["movie"]))
+        .withColumn("rating", F.when(F.col("valid"), p["rating"]))
+        .drop("_f", "_p")
     )
 
 

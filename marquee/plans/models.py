@@ -26,10 +26,19 @@ VECTOR_MAX_ITER = 20
 FIXED_CENTERS = 8
 
 
+def cleaned_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The ratings table written once to ``out`` (by default a new folder
+    under the checkpoint root) and read back, for jobs that read it again
+    after a fit; the written table also cuts the lineage."""
+    out = out or job_folder(spark, "ratings")
+    write_table(ratings(spark, root), out)
+    return spark.read.parquet(out)
+
+
 def als_fit(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Fitted value of every rated (user, movie) pair; the model is saved to
     ``model_dir`` (by default a new folder under the checkpoint root)."""
-    r = ratings(spark, root)
+    r = cleaned_ratings(spark, root)
     fm = fit_factors(r)
     fm.model.write().overwrite().save(model_dir or job_folder(spark, "als_model"))
     return fitted_values(r, fm)
@@ -71,13 +80,13 @@ def user_segment_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    r = ratings(spark, root)
+    r = cleaned_ratings(spark, root)
     return seg.model_row_counts(r, seg.segment_users(r))
 
 
 def segmentation_report(spark: SparkSession, root: str) -> DataFrame:
     """User and item segments from one fit: per kind and segment, the
-    number of members and the smallest member id, plus the row counts."""
+    number of members and the smallest member id."""
     r = ratings(spark, root)
     users = seg.segment_users(r)
     items = seg.segment_items(r, users.factors)
@@ -166,7 +175,7 @@ def item_segment_centroids(spark: SparkSession, root: str) -> DataFrame:
 def als_training_error(spark: SparkSession, root: str) -> DataFrame:
     """One row: ratings, the fit's root mean squared error over all of them
     (repeats included) and the ratings' standard deviation."""
-    r = ratings(spark, root)
+    r = cleaned_ratings(spark, root)
     fitted = fitted_values(r, fit_factors(r))
     return r.join(fitted, ["user_id", "movie_id"]).agg(
         F.count(F.lit(1)).alias("ratings"),
