@@ -15,7 +15,7 @@ from marquee.operators import assignments as asg
 from marquee.operators import audience as aud
 from marquee.operators import batches, requests, store
 from marquee.operators.ingest import decode_rating_events
-from marquee.operators.sinks import write_table
+from marquee.operators.sinks import deliver, write_table
 from marquee.session import job_folder
 from marquee.sources.tables import read_table
 
@@ -60,8 +60,18 @@ def tagged_views(spark: SparkSession, root: str) -> DataFrame:
     return asg.tag_views(aud.valid_views(_views(spark, root)), _current(spark, root))
 
 
-def tag_views(spark: SparkSession, root: str) -> DataFrame:
-    return tagged_views(spark, root).select(*aud.VIEW_COLUMNS, "cluster_id")
+def tag_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Valid views with their viewer's current segment. Valid views by users
+    without a segment go to ``<out>/quarantine`` with reason ``unknown_user``
+    (``out`` defaults to a new folder under the checkpoint root)."""
+    out = out or job_folder(spark, "tag_views")
+    valid = aud.valid_views(_views(spark, root))
+    write_table(valid, f"{out}/views")
+    valid = spark.read.parquet(f"{out}/views")
+    current = _current(spark, root)
+    unknown = asg.unknown_user_views(valid, current).withColumn("reason", F.lit("unknown_user"))
+    write_table(unknown, f"{out}/quarantine")
+    return asg.tag_views(valid, current).select(*aud.VIEW_COLUMNS, "cluster_id")
 
 
 def tag_views_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -119,12 +129,17 @@ def approx_item_reach(spark: SparkSession, root: str) -> DataFrame:
     return aud.approx_item_reach(aud.valid_views(_views(spark, root)))
 
 
-def presence_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Presence marks of the counted views, written as a table to ``out``."""
+def presence_export(spark: SparkSession, root: str, out: str | None = None, writer=None) -> DataFrame:
+    """Presence marks of the counted views, written as a table to ``out``;
+    with ``writer`` they are also handed to it, partition by partition, in
+    ``set_at`` order within each partition."""
     marks = aud.presence_marks(counted_views(spark, root))
     out = out or job_folder(spark, "presence_marks")
     write_table(marks, out)
-    return spark.read.parquet(out)
+    written = spark.read.parquet(out)
+    if writer is not None:
+        deliver(written.sortWithinPartitions("set_at"), writer)
+    return written
 
 
 def segment_top_items(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -143,12 +158,19 @@ def valid_rating_events(spark: SparkSession, root: str) -> DataFrame:
     return decode_rating_events(read_table(spark, root, "rating_messages")).where("valid")
 
 
-def rating_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One delivery request per valid rating event, written to the outbox."""
+def rating_requests(spark: SparkSession, root: str, out: str | None = None, sender=None) -> DataFrame:
+    """One delivery request per valid rating event, written to the outbox.
+
+    With ``sender``, the written requests are handed to it partition by
+    partition on the executors (at least once; ``request_id`` is stable).
+    """
     reqs = requests.rating_requests(valid_rating_events(spark, root))
     out = out or job_folder(spark, "rating_outbox")
     write_table(reqs, out)
-    return spark.read.parquet(out)
+    outbox = spark.read.parquet(out)
+    if sender is not None:
+        deliver(outbox, sender)
+    return outbox
 
 
 def rating_bulk_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

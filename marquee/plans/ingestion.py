@@ -29,9 +29,28 @@ def parsed_rating_lines(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_rating_lines(ingest.header_filter(read_table(spark, root, "rating_lines")))
 
 
-def rating_line_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-header rating line with user, movie and rating, or rejected."""
-    return parsed_rating_lines(spark, root).select("line_id", "user_id", "movie_id", "rating", "valid")
+def _decode_once(spark: SparkSession, decoded: DataFrame, out: str, quarantine) -> DataFrame:
+    """Write every decoded row once, then the quarantine from that copy.
+
+    The decode runs a single time; the caller's result and the quarantine
+    are both read from the written table.
+    """
+    write_table(decoded, f"{out}/decoded")
+    written = spark.read.parquet(f"{out}/decoded")
+    write_table(quarantine(written), f"{out}/quarantine")
+    return written
+
+
+def rating_line_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every non-header rating line with user, movie and rating, or rejected.
+
+    Rejected lines go to ``<out>/quarantine`` with file, line number, raw
+    text and reason (``out`` defaults to a new folder under the checkpoint
+    root).
+    """
+    out = out or job_folder(spark, "rating_line_parse")
+    parsed = _decode_once(spark, parsed_rating_lines(spark, root), out, ingest.rating_line_quarantine)
+    return parsed.select("line_id", "user_id", "movie_id", "rating", "valid")
 
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -68,11 +87,12 @@ def ratings_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{out}/ratings")
 
 
-def vector_file_scan(spark: SparkSession, root: str, dims: int = 16) -> DataFrame:
-    """Every vector line as ``line_id, features, valid``."""
-    return ingest.parse_vector_lines(read_table(spark, root, "vector_lines"), dims).select(
-        "line_id", "features", "valid"
-    )
+def vector_file_scan(spark: SparkSession, root: str, dims: int = 16, out: str | None = None) -> DataFrame:
+    """Every vector line as ``line_id, features, valid``; rejected lines go
+    to ``<out>/quarantine`` with their raw text."""
+    out = out or job_folder(spark, "vector_file_scan")
+    parsed = ingest.parse_vector_lines(read_table(spark, root, "vector_lines"), dims)
+    return _decode_once(spark, parsed, out, ingest.vector_line_quarantine).select("line_id", "features", "valid")
 
 
 def vectors(spark: SparkSession, root: str, dims: int = 16) -> DataFrame:
@@ -80,14 +100,20 @@ def vectors(spark: SparkSession, root: str, dims: int = 16) -> DataFrame:
     return ingest.valid_vectors(ingest.parse_vector_lines(read_table(spark, root, "vector_lines"), dims))
 
 
-def view_event_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every itemViews message decoded, with a ``valid`` flag."""
-    return ingest.decode_views(read_table(spark, root, "view_messages")).select(*VIEW_COLUMNS, "valid")
+def view_event_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every itemViews message decoded, with a ``valid`` flag; rejected
+    messages go to ``<out>/quarantine`` with their raw value."""
+    out = out or job_folder(spark, "view_event_ingest")
+    decoded = ingest.decode_views(read_table(spark, root, "view_messages"))
+    return _decode_once(spark, decoded, out, ingest.message_quarantine).select(*VIEW_COLUMNS, "valid")
 
 
-def rating_event_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every ratings message decoded, with a ``valid`` flag."""
-    return ingest.decode_rating_events(read_table(spark, root, "rating_messages")).select(
+def rating_event_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every ratings message decoded, with a ``valid`` flag; rejected
+    messages go to ``<out>/quarantine`` with their raw value."""
+    out = out or job_folder(spark, "rating_event_ingest")
+    decoded = ingest.decode_rating_events(read_table(spark, root, "rating_messages"))
+    return _decode_once(spark, decoded, out, ingest.message_quarantine).select(
         "partition", "offset", "arrival", "ts_raw", "user_id", "item_id", "rating", "valid"
     )
 

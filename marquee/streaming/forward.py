@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.operators.batches import batch_distinct
 from marquee.operators.ingest import decode_rating_events, message_quarantine
 from marquee.operators.requests import rating_body_line, request_id, user_path
+from marquee.operators.sinks import deliver
 from marquee.streaming.common import read_batches, start_batches, write_batch
 
 OUTBOX_SCHEMA = (
@@ -57,7 +58,7 @@ def start_rating_forwarder(
             decoded.unpersist()
         if sender is not None:
             written = df.sparkSession.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox/batch_id={batch_id}")
-            written.foreachPartition(sender)
+            deliver(written, sender)
 
     return start_batches(messages, handle, checkpoint, trigger)
 
