@@ -15,16 +15,17 @@ _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def _expand(text: str, depth: int = 0) -> str:
+def expand_includes(text: str, depth: int = 0) -> str:
+    """Replace each ``{{name}}`` with the common table expression in ``_name.sql``."""
     if depth > 8:
         raise ValueError("include nesting too deep")
 
     def include(m: re.Match) -> str:
-        return _expand((_HERE / f"_{m.group(1)}.sql").read_text().strip(), depth + 1)
+        return expand_includes((_HERE / f"_{m.group(1)}.sql").read_text().strip(), depth + 1)
 
     return _INCLUDE.sub(include, text)
 
 
 def reference_sql() -> dict[str, str]:
     """Map of job name to its complete reference SQL."""
-    return {p.stem: _expand(p.read_text()) for p in sorted(_HERE.glob("[!_]*.sql"))}
+    return {p.stem: expand_includes(p.read_text()) for p in sorted(_HERE.glob("[!_]*.sql"))}
