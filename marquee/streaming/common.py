@@ -10,6 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # Trigger value that processes what is available now, in several batches, then stops.
 AVAILABLE_NOW = "available_now"
 
+# Rows set aside by a stream: the message's place, its raw value and why.
+QUARANTINE_SCHEMA = (
+    "topic string, partition int, offset bigint, arrival timestamp, key string, raw string, reason string"
+)
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """Apply a processing-time interval such as ``"1 second"``, or

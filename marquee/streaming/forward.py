@@ -18,14 +18,11 @@ from marquee.operators.batches import batch_distinct
 from marquee.operators.ingest import decode_rating_events, message_quarantine
 from marquee.operators.requests import rating_body_line, request_id, user_path
 from marquee.operators.sinks import deliver
-from marquee.streaming.common import read_batches, start_batches, write_batch
+from marquee.streaming.common import QUARANTINE_SCHEMA, read_batches, start_batches, write_batch
 
 OUTBOX_SCHEMA = (
     "partition int, offset bigint, batch_start timestamp, request_id string, user_id bigint, path string, body string"
 )
-QUARANTINE_SCHEMA = (
-    "topic string, partition int, offset bigint, arrival timestamp, key string, raw string, reason string"
-)
 
 
 def start_rating_forwarder(

@@ -12,12 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.audience import VIEW_COLUMNS
 from marquee.operators.ingest import decode_rating_events, decode_views, message_quarantine
-from marquee.streaming.common import read_batches, start_batches, write_batch
+from marquee.streaming.common import QUARANTINE_SCHEMA, read_batches, start_batches, write_batch
 
 RATING_COLUMNS = ["partition", "offset", "arrival", "ts_raw", "user_id", "item_id", "rating"]
-QUARANTINE_SCHEMA = (
-    "topic string, partition int, offset bigint, arrival timestamp, key string, raw string, reason string"
-)
 
 
 def _split(decoded: DataFrame, columns: list[str], out: str, batch_id: int) -> None:

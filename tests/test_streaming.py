@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.sources.topics import read_topic_stream
@@ -65,10 +66,14 @@ def test_views_deduplicate_within_a_batch_only(spark):
     assert "cluster_0_item_10_user_1" in keys and not any("user_99" in k for k in keys)
 
 
-def test_running_views_continue_after_restart(spark):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
+def test_running_views_continue_after_restart(spark, snapshot_every):
     seg = segments(spark)
     out = run_twice(
-        spark, lambda s, o, c: audience.start_running_views(s, seg, o, c, AVAILABLE_NOW), BATCHES[:2], BATCHES[2:]
+        spark,
+        lambda s, o, c: audience.start_running_views(s, seg, o, c, AVAILABLE_NOW, snapshot_every=snapshot_every),
+        BATCHES[:2],
+        BATCHES[2:],
     )
     rows = audience.read_running_views(spark, out).where("cluster_id = 0 AND item_id = 10").collect()
     assert sorted(r["views_so_far"] for r in rows) == [1, 2, 3, 4, 5]
