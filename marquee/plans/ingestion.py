@@ -33,9 +33,11 @@ def _decode_once(spark: SparkSession, decoded: DataFrame, out: str, quarantine)
     """Write every decoded row once, then the quarantine from that copy.
 
     The decode runs a single time; the caller's result and the quarantine
-    are both read from the written table.
+    are both read from the written table. The raw text is kept only on
+    rejected rows, so the copy is the size of the typed columns, not of the
+    input.
     """
-    write_table(decoded, f"{out}/decoded")
+    write_table(decoded.withColumn("value", F.when(~F.col("valid"), F.col("value"))), f"{out}/decoded")
     written = spark.read.parquet(f"{out}/decoded")
     write_table(quarantine(written), f"{out}/quarantine")
     return written
