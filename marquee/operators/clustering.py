@@ -10,6 +10,7 @@ random start.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -180,16 +181,22 @@ def cost_by_k(
     id_col: str = "line_id",
     features: str = "features",
     seed: int = SEED,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Held-out cost per k: fit on the train part, cost the test part.
 
-    The train part is persisted once for all fits. All ks are costed in a
-    single pass over the test part, one sum per k.
+    The train part is persisted once for all fits, and up to
+    ``parallelism`` fits run at the same time (each is its own series of
+    Spark jobs, as in ``pyspark.ml`` tuning); every fit is seeded, so the
+    result does not depend on the order. All ks are costed in a single pass
+    over the test part, one sum per k.
     """
     train = split_vectors.where(F.col("split") == "train").select(id_col, features).persist()
     test = split_vectors.where(F.col("split") == "test").select(features)
     try:
-        fits = [(k, fit_kmeans(train, k, max_iter, id_col, features, seed).centers) for k in ks]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            centers = list(pool.map(lambda k: fit_kmeans(train, k, max_iter, id_col, features, seed).centers, ks))
+        fits = list(zip(ks, centers))
     finally:
         train.unpersist()
     sums = [
