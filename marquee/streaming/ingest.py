@@ -7,7 +7,6 @@ rest to the quarantine with their raw value, both under the batch's id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.audience import VIEW_COLUMNS
