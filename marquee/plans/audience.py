@@ -16,7 +16,7 @@ from marquee.operators import audience as aud
 from marquee.operators import batches, requests, store
 from marquee.operators.ingest import decode_rating_events
 from marquee.operators.sinks import deliver, write_table
-from marquee.session import job_folder
+from marquee.session import assignment_table, job_folder
 from marquee.sources.tables import read_table
 
 # The default moment at which presence is read.
@@ -34,11 +34,11 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
 def assignment_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each user's current segment from the write log, the last write winning.
 
-    The result replaces the assignment table at ``out`` (by default a new
-    folder under the checkpoint root) and is read back from there.
+    The result replaces the assignment table at ``out`` (by default the
+    cluster's current assignment table) and is read back from there.
     """
     current = _current(spark, root)
-    out = out or job_folder(spark, "assignments")
+    out = out or assignment_table(spark)
     write_table(current, out)
     return spark.read.parquet(out)
 

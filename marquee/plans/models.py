@@ -17,7 +17,7 @@ from marquee.plans import segmentation as seg
 from marquee.plans.ingestion import ratings, ratings_from_files, vectors
 from marquee.operators.ingest import valid_ratings
 from marquee.operators.sinks import write_table
-from marquee.session import job_folder
+from marquee.session import assignment_table, job_folder
 
 # Settings of the vector-file clustering.
 VECTOR_K = 2
@@ -66,7 +66,7 @@ def user_segments(spark: SparkSession, root: str, assignment_out: str | None = N
     """Six taste segments of the users, published as the assignment table at
     ``assignment_out`` (replacing older versions) and read back."""
     members = seg.segment_users(ratings(spark, root)).members
-    assignment_out = assignment_out or job_folder(spark, "assignments")
+    assignment_out = assignment_out or assignment_table(spark)
     write_table(members, assignment_out)
     return spark.read.parquet(assignment_out)
 

@@ -46,3 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def assignment_table(spark: SparkSession) -> str:
+    """The current assignment table, one per cluster, replaced on each write."""
+    return f"{checkpoint_root(spark)}/assignments/current"
