@@ -8,7 +8,13 @@ from marquee.plans import audience, ingestion, models, words
 
 
 def physical(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
 
 
 def test_presence_window_reaches_the_scan(spark, sf001):
