@@ -35,12 +35,12 @@ def assignment_upsert(spark: SparkSession, root: str, out: str | None = None) ->
     """Each user's current segment from the write log, the last write winning.
 
     The result replaces the assignment table at ``out`` (by default the
-    cluster's current assignment table) and is read back from there.
+    cluster's current assignment table). The returned rows are computed
+    from the log, so a later write to the table does not change them.
     """
     current = _current(spark, root)
-    out = out or assignment_table(spark)
-    write_table(current, out)
-    return spark.read.parquet(out)
+    write_table(current, out or assignment_table(spark))
+    return current
 
 
 def roster_assignments(spark: SparkSession, root: str) -> DataFrame:

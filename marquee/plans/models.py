@@ -64,11 +64,19 @@ def factor_statistics_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, root: str, assignment_out: str | None = None) -> DataFrame:
     """Six taste segments of the users, published as the assignment table at
-    ``assignment_out`` (replacing older versions) and read back."""
+    ``assignment_out`` (by default the cluster's current assignment table,
+    replacing older versions).
+
+    The segments are written once to a folder of this run, which is what
+    is returned, and copied from there to the assignment table, so the fit
+    runs once and a later write to the table does not change the result.
+    """
     members = seg.segment_users(ratings(spark, root)).members
-    assignment_out = assignment_out or assignment_table(spark)
-    write_table(members, assignment_out)
-    return spark.read.parquet(assignment_out)
+    run_copy = job_folder(spark, "user_segments")
+    write_table(members, run_copy)
+    members = spark.read.parquet(run_copy)
+    write_table(members, assignment_out or assignment_table(spark))
+    return members
 
 
 def item_segments(spark: SparkSession, root: str) -> DataFrame:
