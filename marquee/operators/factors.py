@@ -75,12 +75,17 @@ def fit_factors(
                 .withColumnRenamed("_idx", "_i")
                 .select("_u", "_i", F.col("rating").cast("float").alias("_r"))
             )
+        # One block per core (at least Spark's default of ten), so each ALS
+        # step is spread over the whole cluster.
+        blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
         als = ALS(
             rank=rank,
             maxIter=max_iter,
             regParam=reg_param,
             seed=seed,
             implicitPrefs=False,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
             userCol="_u",
             itemCol="_i",
             ratingCol="_r",
