@@ -44,14 +44,17 @@ def assignment_upsert(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def roster_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Every member with their current segment, null when they have none."""
     return asg.roster_assignments(read_table(spark, root, "members"), _current(spark, root))
 
 
 def assignment_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` current assignments with the smallest user ids."""
     return asg.assignment_preview(_current(spark, root), n)
 
 
 def segment_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Users per current segment, test values included."""
     return asg.segment_sizes(_current(spark, root))
 
 
@@ -75,57 +78,68 @@ def tag_views(spark: SparkSession, root: str, out: str | None = None) -> DataFra
 
 
 def tag_views_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid view with the segment its user held when it arrived, from the timed write log."""
     views = aud.valid_views(_views(spark, root)).select("partition", "offset", "arrival", "item_id", "user_id")
     return asg.tag_views_as_of(views, read_table(spark, root, "segment_writes"))
 
 
 def unknown_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Users with valid views but no segment: their view count and whether they are members."""
     return asg.unknown_viewers(
         aud.valid_views(_views(spark, root)), _current(spark, root), read_table(spark, root, "members")
     )
 
 
 def batch_distinct(spark: SparkSession, root: str, seconds: int = 1) -> DataFrame:
+    """itemViews messages left after collapsing equal raw key and value within each batch."""
     return batches.batch_distinct(_views(spark, root), seconds).select(
         "batch_start", "partition", "offset", "key", "value"
     )
 
 
 def one_message_per_batch(spark: SparkSession, root: str, seconds: int = 15) -> DataFrame:
+    """The first ratings message (smallest partition and offset) of every 15-second batch."""
     return batches.one_message_per_batch(read_table(spark, root, "rating_messages"), seconds)
 
 
 def counted_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views that count: deduplicated per one-second batch, valid, and by a user with a segment."""
     return aud.counted_views(_views(spark, root), _current(spark, root))
 
 
 def cumulative_views(spark: SparkSession, root: str) -> DataFrame:
+    """Counted views per (segment, item) since the start."""
     return aud.cumulative_views(counted_views(spark, root))
 
 
 def running_views(spark: SparkSession, root: str) -> DataFrame:
+    """Each counted view with the views of its (segment, item) up to and including it."""
     return aud.running_views(counted_views(spark, root)).select(
         "partition", "offset", "arrival", "cluster_id", "item_id", "user_id", "views_so_far"
     )
 
 
 def presence_state(spark: SparkSession, root: str, life_seconds: int = aud.PRESENCE_LIFE_SECONDS) -> DataFrame:
+    """Per (segment, item, user): the last view's arrival and when that presence expires."""
     return aud.presence_state(tagged_views(spark, root), life_seconds)
 
 
 def active_viewers(
     spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, life_seconds: int = aud.PRESENCE_LIFE_SECONDS
 ) -> DataFrame:
+    """Distinct users present per (segment, item) at ``as_of``, a view lasting ``life_seconds``."""
     return aud.active_viewers(tagged_views(spark, root), as_of, life_seconds)
 
 
 def approx_active_viewers(
     spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, life_seconds: int = aud.PRESENCE_LIFE_SECONDS
 ) -> DataFrame:
+    """HyperLogLog estimate of the present users per (segment, item) at ``as_of``."""
     return aud.approx_active_viewers(tagged_views(spark, root), as_of, life_seconds)
 
 
 def approx_item_reach(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct users who ever viewed each item."""
     return aud.approx_item_reach(aud.valid_views(_views(spark, root)))
 
 
@@ -143,18 +157,22 @@ def presence_export(spark: SparkSession, root: str, out: str | None = None, writ
 
 
 def segment_top_items(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` most viewed items of each segment, with their titles."""
     return aud.segment_top_items(cumulative_views(spark, root), read_table(spark, root, "movies"), n)
 
 
 def store_active_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Live presence marks of the key-value dump per (segment, item)."""
     return store.store_active_viewers(store.presence_key_import(read_table(spark, root, "kv_snapshot")))
 
 
 def audience_map(spark: SparkSession, root: str) -> DataFrame:
+    """The live audience of the key-value dump nested as segment to item to viewers."""
     return store.audience_map(store_active_viewers(spark, root))
 
 
 def valid_rating_events(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded ratings messages that are valid, repeats kept."""
     return decode_rating_events(read_table(spark, root, "rating_messages")).where("valid")
 
 

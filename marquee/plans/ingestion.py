@@ -26,6 +26,7 @@ def header_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_rating_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Rating lines without headers, parsed and marked valid or rejected."""
     return ingest.parse_rating_lines(ingest.header_filter(read_table(spark, root, "rating_lines")))
 
 

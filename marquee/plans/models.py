@@ -45,10 +45,12 @@ def als_fit(spark: SparkSession, root: str, model_dir: str | None = None) -> Dat
 
 
 def user_factors(spark: SparkSession, root: str) -> DataFrame:
+    """One 50-dimensional factor vector per user who rated."""
     return fit_factors(ratings(spark, root)).user_factors
 
 
 def item_factors(spark: SparkSession, root: str) -> DataFrame:
+    """One 50-dimensional factor vector per rated movie."""
     return fit_factors(ratings(spark, root)).item_factors
 
 
@@ -80,14 +82,17 @@ def user_segments(spark: SparkSession, root: str, assignment_out: str | None = N
 
 
 def item_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Five segments of the movies from their factors, numbered by smallest member."""
     return seg.segment_items(ratings(spark, root)).members
 
 
 def user_segment_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """The user segment model: ``cluster_id, center, size``."""
     return seg.segment_centroids(seg.segment_users(ratings(spark, root)))
 
 
 def model_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings, user and item factor rows and segment predictions of one run."""
     r = cleaned_ratings(spark, root)
     return seg.model_row_counts(r, seg.segment_users(r))
 
@@ -110,15 +115,18 @@ def segmentation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vector_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and sample variance of each dimension of the valid vectors."""
     return dimension_statistics(vectors(spark, root))
 
 
 def kmeans_fit(spark: SparkSession, root: str, k: int = VECTOR_K, max_iter: int = VECTOR_MAX_ITER) -> DataFrame:
+    """The centres of a seeded k-means fit of the vectors, numbered by smallest member line."""
     c = km.fit_kmeans(vectors(spark, root), k, max_iter, "line_id")
     return km.centers_table(spark, c.centers)
 
 
 def cluster_model_table(spark: SparkSession, root: str, k: int = VECTOR_K, max_iter: int = VECTOR_MAX_ITER) -> DataFrame:
+    """The fitted vector model as centres, sizes and its distance measure."""
     v = vectors(spark, root)
     return km.cluster_model_table(v, km.fit_kmeans(v, k, max_iter, "line_id"), "line_id")
 
@@ -133,27 +141,33 @@ def model_reload_scoring(spark: SparkSession, root: str, model_dir: str | None =
 
 
 def fixed_centers(spark: SparkSession, root: str, n: int = FIXED_CENTERS) -> list[list[float]]:
+    """The first ``n`` distinct valid vectors in line order, used as stand-in centres."""
     return km.first_distinct_vectors(vectors(spark, root), n)
 
 
 def nearest_center(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid vector's nearest stand-in centre and squared distance to it."""
     v = vectors(spark, root)
     return km.assign(v, fixed_centers(spark, root)).select("line_id", "cluster_id", "distance")
 
 
 def clustering_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of squared distances of the valid vectors to their nearest stand-in centres."""
     return km.clustering_cost(vectors(spark, root), fixed_centers(spark, root))
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = 123) -> DataFrame:
+    """Each valid vector's part, train or test, decided by its line id and the seed."""
     return km.train_test_split(vectors(spark, root), seed).select("line_id", "split")
 
 
 def cost_by_k(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out cost and centres for each k of the search."""
     return km.cost_by_k(km.train_test_split(vectors(spark, root)))
 
 
 def best_k(spark: SparkSession, root: str) -> DataFrame:
+    """The k with the lowest held-out cost, ties to the smaller k."""
     return km.best_k(cost_by_k(spark, root))
 
 
