@@ -125,13 +125,21 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = VECTOR_K, max_iter: int
     return km.centers_table(spark, c.centers)
 
 
-def cluster_model_table(spark: SparkSession, root: str, k: int = VECTOR_K, max_iter: int = VECTOR_MAX_ITER) -> DataFrame:
+def cluster_model_table(
+    spark: SparkSession, root: str, k: int = VECTOR_K, max_iter: int = VECTOR_MAX_ITER
+) -> DataFrame:
     """The fitted vector model as centres, sizes and its distance measure."""
     v = vectors(spark, root)
     return km.cluster_model_table(v, km.fit_kmeans(v, k, max_iter, "line_id"), "line_id")
 
 
-def model_reload_scoring(spark: SparkSession, root: str, model_dir: str | None = None, k: int = VECTOR_K, max_iter: int = VECTOR_MAX_ITER) -> DataFrame:
+def model_reload_scoring(
+    spark: SparkSession,
+    root: str,
+    model_dir: str | None = None,
+    k: int = VECTOR_K,
+    max_iter: int = VECTOR_MAX_ITER,
+) -> DataFrame:
     """Fit, save to ``model_dir``, reload and score every vector."""
     v = vectors(spark, root)
     model_dir = model_dir or job_folder(spark, "vector_model")
