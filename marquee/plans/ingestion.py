@@ -129,8 +129,8 @@ def presence_key_import(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows examined and rejected per input source.
 
-    Each source's counts are one aggregate with a conditional count, so
-    every input is scanned once.
+    Each source's counts are one aggregate with conditional counts, so every
+    input is scanned and decoded once.
     """
 
     def summary(df: DataFrame, source: str) -> DataFrame:
@@ -140,20 +140,30 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.when(~F.col("valid"), 1)).alias("rejected"),
         )
 
-    views = ingest.decode_views(read_table(spark, root, "view_messages"))
-    valid_views = views.where("valid").select("user_id")
-    current = current_assignments(read_table(spark, root, "segment_writes"))
-    unknown = valid_views.agg(F.count(F.lit(1)).alias("total")).select(
-        F.lit("unknown_viewers").alias("source"),
-        "total",
-        unknown_user_views(valid_views, current).agg(F.count(F.lit(1))).scalar().alias("rejected"),
+    # One pass over the views gives both their rejects and the unknown users.
+    current = current_assignments(read_table(spark, root, "segment_writes")).select("user_id", "cluster_id")
+    views = ingest.decode_views(read_table(spark, root, "view_messages")).join(current, "user_id", "left")
+    view_counts = views.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(~F.col("valid"), 1)).alias("undecodable"),
+        F.count(F.when(F.col("valid"), 1)).alias("valid"),
+        F.count(F.when(F.col("valid") & F.col("cluster_id").isNull(), 1)).alias("unknown"),
+    )
+    view_rows = view_counts.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("view_messages").alias("source"), F.col("messages").alias("total"),
+                         F.col("undecodable").alias("rejected")),
+                F.struct(F.lit("unknown_viewers").alias("source"), F.col("valid").alias("total"),
+                         F.col("unknown").alias("rejected")),
+            )
+        )
     )
     parts = [
         summary(parsed_rating_lines(spark, root), "rating_lines"),
         summary(ingest.parse_vector_lines(read_table(spark, root, "vector_lines")), "vector_lines"),
         summary(ingest.decode_rating_events(read_table(spark, root, "rating_messages")), "rating_messages"),
-        summary(views, "view_messages"),
-        unknown,
+        view_rows,
     ]
     out = parts[0]
     for p in parts[1:]:
