@@ -129,6 +129,12 @@ def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
+# The compact view message: integers without leading zeros and at most 18
+# digits, which always fit in 64 bits, in this field order with no spaces.
+_COMPACT_INT = "-?(0|[1-9][0-9]{0,17})"
+COMPACT_VIEW_PATTERN = f'^\\{{"timestamp":{_COMPACT_INT},"item":{_COMPACT_INT},"user":{_COMPACT_INT}\\}}\\z'
+
+
 def _json_object(value: Column) -> Column:
     """A VARIANT of the message when it is exactly one JSON object.
 
@@ -149,18 +155,26 @@ def decode_views(messages: DataFrame) -> DataFrame:
     fields are ignored. Adds ``ts_raw``, ``item_id``, ``user_id`` (null when
     rejected) and ``valid``; all message columns are kept.
     """
+    value = F.col("value")
+    # Most messages are in the exact compact form; their numbers are read
+    # with one pattern match, and only the others are parsed as JSON.
+    compact = value.rlike(COMPACT_VIEW_PATTERN)
+    numbers = F.regexp_extract_all(value, F.lit("-?[0-9]+"), 0)
     v = F.col("_v")
-    ts = json_field_integer(v, "timestamp")
-    item = json_field_integer(v, "item")
-    user = json_field_integer(v, "user")
+
+    def field(i: int, name: str) -> F.Column:
+        return F.when(F.col("_compact"), F.get(numbers, i).cast("bigint")).otherwise(json_field_integer(v, name))
+
+    ts, item, user = field(0, "timestamp"), field(1, "item"), field(2, "user")
     valid = F.coalesce(ts.isNotNull() & item.isNotNull() & user.isNotNull(), F.lit(False))
+    staged = with_computed(messages, "_compact", F.coalesce(compact, F.lit(False)))
     return (
-        with_computed(messages, "_v", _json_object(F.col("value")))
+        with_computed(staged, "_v", F.when(~F.col("_compact"), _json_object(value)))
         .withColumn("valid", valid)
         .withColumn("ts_raw", F.when(F.col("valid"), ts))
         .withColumn("item_id", F.when(F.col("valid"), item))
         .withColumn("user_id", F.when(F.col("valid"), user))
-        .drop("_v")
+        .drop("_v", "_compact")
     )
 
 
