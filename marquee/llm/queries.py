@@ -3,14 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import contamination, near_duplicates, sentence_pieces
+from marquee.llm import (
+    contamination,
+    fingerprints,
+    html_text,
+    language,
+    lines,
+    near_duplicates,
+    sentence_pieces,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without what stands around it."""
+    return html_text.extract_text(_table(spark, sf_dir, "pages", "page_id", "url", "html"))
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of every document, checked by decoding them back to the text."""
     return sentence_pieces.encode_texts(_table(spark, sf_dir, "documents", "doc_id", "text")).drop("text")
@@ -28,3 +43,28 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents", "doc_id", "text"), width=2, percent=80)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, sf_dir, "documents", "doc_id", "text", "lang")
+    found = language.identify_languages(docs.select("doc_id", "text"), language.learn(docs))
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document, of an edited copy, and how alike they and its neighbour are."""
+    return fingerprints.fingerprint_documents(_table(spark, sf_dir, "documents", "doc_id", "text"))
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line that an earlier line already has, exactly or but for one word."""
+    return lines.repeated_lines(_table(spark, sf_dir, "documents", "doc_id", "text"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes."""
+    placed = sharding.assign_shards(_table(spark, sf_dir, "documents", "doc_id", "text"), n_shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
