@@ -11,10 +11,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.hashing import StringHashes
+from marquee.llm.hashing import StringHashes, window_minima
 
 GRAM, WINDOW = 32, 128
-POSITION_BITS = 24
 MAX_RANGES, ROWS_PER_RANGE = 10_000, 2_000
 
 PRINT = pa.list_(pa.struct([("position", pa.int64()), ("hash", pa.int64())]))
@@ -32,20 +31,7 @@ def winnow(text: bytes, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndar
     if not text:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = StringHashes(np.frombuffer(text, np.uint8)).grams(min(gram, len(text)))
-    window = min(window, len(hashes))
-    mask = np.uint64((1 << POSITION_BITS) - 1)
-    chosen = []
-    for start in range(0, len(hashes) - window + 1, int(mask) - window):
-        part = hashes[start : start + int(mask)]
-        # The low bits hold the position counted backwards, so the rightmost of equals is smallest.
-        lowest = (part & ~mask) | (mask - np.arange(len(part), dtype=np.uint64))
-        covered = 1
-        while covered < window:
-            step = min(covered, window - covered)
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-            covered += step
-        chosen.append(start + np.unique(mask - (lowest & mask)).astype(np.int64))
-    positions = np.unique(np.concatenate(chosen))
+    positions = np.unique(window_minima(hashes, min(window, len(hashes))))
     return positions, hashes[positions].view(np.int64)
 
 

@@ -115,3 +115,24 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[
         more = length > i
         value = np.where(more, mix(value * np.uint64(_BASE) + words[np.where(more, at + i, 0)]), value) if len(words) else value
     return value, first
+
+
+def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For every run of ``window`` hashes, the position of the smallest, the rightmost of equals.
+
+    Hashes are compared by their upper 40 bits.
+    """
+    found = np.empty(max(0, len(hashes) - window + 1), np.int64)
+    mask = np.uint64((1 << 24) - 1)
+    step = int(mask) + 1 - window
+    for start in range(0, len(found), step):
+        part = hashes[start : start + step + window - 1]
+        # The low bits hold the position counted backwards, so the rightmost of equals is smallest.
+        lowest = (part & ~mask) | (mask - np.arange(len(part), dtype=np.uint64))
+        covered = 1
+        while covered < window:
+            more = min(covered, window - covered)
+            lowest = np.minimum(lowest[:-more], lowest[more:])
+            covered += more
+        found[start : start + step] = start + (mask - (lowest & mask)).astype(np.int64)
+    return found

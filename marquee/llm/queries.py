@@ -10,8 +10,10 @@ from marquee.llm import (
     fingerprints,
     html_text,
     language,
+    licenses,
     lines,
     near_duplicates,
+    repeated_strings,
     sentence_pieces,
     sharding,
 )
@@ -45,6 +47,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents", "doc_id", "text"), width=2, percent=80)
 
 
+def repeated_string_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that repeat in the corpus."""
+    cut = repeated_strings.remove_repeated_strings(_table(spark, sf_dir, "documents", "doc_id", "text"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, sf_dir, "documents", "doc_id", "text", "lang")
@@ -52,6 +60,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
 
 
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence family."""
+    docs = _table(spark, sf_dir, "documents", "doc_id", "text")
+    return licenses.license_notices(docs, licenses.learn_licenses(docs))
+
+
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document, of an edited copy, and how alike they and its neighbour are."""
     return fingerprints.fingerprint_documents(_table(spark, sf_dir, "documents", "doc_id", "text"))
