@@ -29,7 +29,7 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
     ``data[offsets[i]:offsets[i + 1]]``; a null text has no bytes. A text
     longer than ``limit`` is never cut: it forms a run of its own.
     """
-    texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string()).fill_null("")
+    texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
     _, ends, data = texts.buffers()

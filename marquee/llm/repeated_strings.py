@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from marquee.llm.hashing import StringHashes, text_slices, window_minima
 from marquee.session import job_folder
 
-ANCHOR = 64
+# Shares of a string's length that its anchor takes: first short, then longer for anchors that too many contexts have.
+ANCHORS = (0.16, 0.97, 1)
 BUCKET_BYTES = 1 << 20
-CONTEXTS_PER_BUCKET = 1000
+CONTEXTS_PER_ANCHOR = 1000
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -84,13 +85,14 @@ def repeated_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     return np.sort(rows[~bounded[:-1] | ~bounded[1:]])
 
 
-def anchored_contexts(docs: DataFrame, length: int) -> DataFrame:
+def anchored_contexts(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Cut each text's strings of ``length`` bytes into runs with a common anchor.
 
-    A string's anchor is its 64-byte substring with the smallest hash, so
-    equal strings have equal anchors. Returns one row per run: doc_id,
-    text_key, anchor, start and n_starts of its strings, and context, a hash of all
-    their bytes.
+    A string's anchor is its substring of ``anchor_length`` bytes with the
+    smallest hash, so equal strings have equal anchors. ``texts`` has doc_id,
+    text_key, offset (where the text begins in its document) and text.
+    Returns one row per run: doc_id, text_key, anchor, start and n_starts of
+    its strings, and context, a hash of all their bytes.
     """
     names = ["doc_id", "text_key", "anchor", "start", "n_starts", "context"]
 
@@ -98,8 +100,8 @@ def anchored_contexts(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 hashes = StringHashes(data)
-                grams = hashes.grams(ANCHOR)
-                anchor = window_minima(grams, length - ANCHOR + 1)
+                grams = hashes.grams(anchor_length)
+                anchor = window_minima(grams, length - anchor_length + 1)
                 text = np.repeat(np.arange(rows.num_rows), np.diff(offsets))[: len(anchor)]
                 inside = np.flatnonzero(offsets[text + 1] - np.arange(len(anchor)) >= length)
                 if not len(inside):
@@ -114,62 +116,38 @@ def anchored_contexts(docs: DataFrame, length: int) -> DataFrame:
                         rows.column(0).take(pa.array(own)),
                         rows.column(1).take(pa.array(own)),
                         pa.array(grams[anchor[first]].view(np.int64)),
-                        pa.array((start - offsets[own]).astype(np.int64)),
+                        pa.array(start - offsets[own] + rows.column(2).to_numpy()[own]),
                         pa.array(count.astype(np.int64)),
                         pa.array(context.view(np.int64)),
                     ],
                     names,
                 )
 
-    return docs.select("doc_id", "text_key", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    return texts.select("doc_id", "text_key", "offset", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
-SPANS = "doc_id long, text_key long, start long, end long, string long"
+SPANS = ["doc_id", "text_key", "start", "end"]
 
 
 def _bucket_repeats(length: int):
-    """The repeated strings among the contexts of a bucket, as a function of its table.
-
-    Gives spans of repeated strings. Contexts of an anchor that has other
-    buckets too also give the hash of each string not repeated here, or of the
-    first of its kind, to be compared between buckets.
-    """
+    """The spans of repeated strings among the contexts of a bucket, as a function of its table."""
 
     def run(table: pa.Table) -> pa.Table:
-        contexts = table.column("bytes").to_pylist()
+        contexts = table.column("text").to_pylist()
         sizes = np.array([len(c) + 1 for c in contexts])
         first = np.cumsum(sizes) - sizes
-        text = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8)
-        text = text.astype(np.int64) + 1
+        text = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64) + 1
         text[first + sizes - 1] = 0
         start = repeated_suffixes(text, length)
         own = np.searchsorted(first, start, "right") - 1
-        valid = start + length < first[own] + sizes[own]
-        start = start[valid]
+        start = start[start + length < first[own] + sizes[own]]
         begins = np.diff(start, prepend=-2) != 1  # strings that start side by side make one span
         end = start[np.append(begins[1:], True)[: len(start)]] + length
         start = start[begins]
-        string = np.zeros(len(start), np.int64)
-        known = np.zeros(len(start), bool)
-        shared = np.flatnonzero(table.column("n_buckets").to_numpy() > 1)
-        if len(shared):
-            hashes = StringHashes((text - 1).astype(np.uint8))
-            every = np.concatenate([np.arange(first[i], first[i] + sizes[i] - length) for i in shared])
-            value = hashes.ranges(every, every + length).view(np.int64)
-            _, one = np.unique(value, return_index=True)
-            start, end = np.append(start, every[one]), np.append(end, every[one] + length)
-            string, known = np.append(string, value[one]), np.append(known, np.ones(len(one), bool))
         own = np.searchsorted(first, start, "right") - 1
-        shift = table.column("start").to_numpy()[own] - first[own]
-        return pa.table(
-            {
-                "doc_id": table.column("doc_id").take(pa.array(own)),
-                "text_key": table.column("text_key").take(pa.array(own)),
-                "start": start + shift,
-                "end": end + shift,
-                "string": pa.array(string, mask=~known),
-            }
-        )
+        shift = table.column("offset").to_numpy()[own] - first[own]
+        owner = table.select(SPANS[:2]).take(pa.array(own))
+        return owner.append_column("start", pa.array(start + shift)).append_column("end", pa.array(end + shift))
 
     return run
 
@@ -177,42 +155,49 @@ def _bucket_repeats(length: int):
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans of bytes (doc_id, text_key, start, end) covered by repeated strings; they may overlap.
 
-    ``docs`` has doc_id, text and text_key, a hash of the text.
+    ``docs`` has doc_id, text and text_key, a hash of the text. An anchor with
+    more contexts than a bucket should hold has them cut again around longer
+    anchors; the longest anchor is the whole string, which leaves nothing to
+    compare.
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "repeated-strings")
-    anchored_contexts(docs, length).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.parquet(f"{folder}/contexts")
+    texts = docs.select("doc_id", "text_key", F.lit(0).cast("long").alias("offset"), "text")
     place = ["doc_id", "text_key", "start", "n_starts"]
-    distinct = contexts.groupBy("anchor", "context").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in place))
-    distinct.write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    equal = contexts.join(distinct.where("n > 1").select("anchor", "context"), ["anchor", "context"])
-
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("n_contexts")).where("n_contexts > 1")
-    open_contexts = distinct.join(anchors, "anchor").withColumn(
-        "n_buckets", F.ceil(F.col("n_contexts") / CONTEXTS_PER_BUCKET)
-    )
-    total = open_contexts.agg(F.coalesce(F.sum(F.col("n_starts") + length), F.lit(0))).first()[0]
-    bucket = F.pmod(F.xxhash64("anchor", F.pmod("context", "n_buckets")), F.lit(1 + total // BUCKET_BYTES))
-    found = (
-        docs.join(open_contexts.select(*place, "n_buckets", bucket.alias("bucket")), ["doc_id", "text_key"])
-        .select(
-            "doc_id", "text_key", "start", "n_buckets", "bucket",
-            F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("n_starts") + length - 1).alias("bytes"),
-        )
-        .groupBy("bucket")
-        .applyInArrow(_bucket_repeats(length), SPANS)
-    )
-    found.write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
-    between = found.where("string IS NOT NULL")
-    common = between.groupBy("string").count().where("count > 1").select("string")
-    spans = ["doc_id", "text_key", "start", "end"]
-    return (
-        equal.select("doc_id", "text_key", "start", (F.col("start") + F.col("n_starts") + length - 1).alias("end"))
-        .unionAll(found.where("string IS NULL").select(*spans))
-        .unionAll(between.join(common, "string").select(*spans))
-    )
+    end = F.col("start") + F.col("n_starts") + (length - 1)
+    spans = None
+    for share in ANCHORS:
+        own = f"{folder}/{share}"
+        anchored_contexts(texts, length, int(share * length)).write.parquet(f"{own}/contexts")
+        contexts = spark.read.parquet(f"{own}/contexts")
+        contexts.groupBy("anchor", "context").agg(
+            F.count("*").alias("n"), *(F.first(c).alias(c) for c in place)
+        ).write.parquet(f"{own}/distinct")
+        distinct = spark.read.parquet(f"{own}/distinct")
+        equal = contexts.join(distinct.where("n > 1").select("anchor", "context"), ["anchor", "context"])
+        found = equal.select("doc_id", "text_key", "start", end.alias("end"))
+        spans = found if spans is None else spans.unionAll(found)
+
+        anchors = distinct.groupBy("anchor").agg(F.count("*").alias("n_contexts")).where("n_contexts > 1")
+        distinct.join(anchors, "anchor").select("anchor", "n_contexts", *place).write.parquet(f"{own}/open")
+        unequal = spark.read.parquet(f"{own}/open")
+        few = F.col("n_contexts") <= CONTEXTS_PER_ANCHOR
+        size, many = unequal.agg(F.sum(F.when(few, F.col("n_starts") + length)), F.count(F.when(~few, 1))).first()
+
+        def with_bytes(rows: DataFrame, *columns) -> DataFrame:
+            """The bytes of contexts, as texts of their own."""
+            text = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("n_starts") + (length - 1))
+            joined = docs.join(rows.select(*place, *columns), ["doc_id", "text_key"])
+            return joined.select("doc_id", "text_key", F.col("start").alias("offset"), text.alias("text"), *columns)
+
+        if size:
+            bucket = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // BUCKET_BYTES)).alias("bucket")
+            buckets = with_bytes(unequal.where(few).withColumn("bucket", bucket), "bucket").groupBy("bucket")
+            buckets.applyInArrow(_bucket_repeats(length), ", ".join(f"{c} long" for c in SPANS)).write.parquet(f"{own}/found")
+            spans = spans.unionAll(spark.read.parquet(f"{own}/found"))
+        if not many:
+            break
+        texts = with_bytes(unequal.where(~few))
+    return spans
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
