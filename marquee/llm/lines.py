@@ -8,7 +8,7 @@ operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import job_folder
@@ -19,11 +19,10 @@ REPLACED, WHOLE, DELETED = 0, 1, 2
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: doc_id, line_no (from 0), words, and place, which orders all lines by document and number."""
+    """One row per line: line, words, and place, which orders all lines by document and number."""
     doc_id = F.coalesce("doc_id", F.lit(-(1 << 63)))
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        "doc_id",
-        "line_no",
+        "line",
         F.split("line", " ").alias("words"),
         (doc_id.cast("decimal(20,0)") * F.lit(LINES_PER_TEXT) + F.col("line_no")).cast("decimal(30,0)").alias("place"),
     )
@@ -45,23 +44,36 @@ def _half_keys(words: Column, n: Column) -> list[Column]:
     return keys
 
 
-def _neighbourhood(words: Column) -> Column:
-    """The line's keys: itself, and without each of its words.
+def _neighbourhood(lines: DataFrame) -> DataFrame:
+    """The keys (place, kind, key) of each line (place, line): itself, and without each of its words.
 
-    A hash over several arrays is that of their elements in a row, so a line
-    without its i-th word has the key of any line that equals the rest.
+    A line's key is the exclusive or of its words' hashes, each made with the
+    word's number. Dropping a word moves the later words up by one, so running
+    totals with both numberings give every key in one pass over the words.
     """
-
-    def without(i: Column) -> list[Column]:
-        return [F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, F.size(words))]
-
-    def keys(kind: int, key) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.struct(F.lit(kind).alias("kind"), key(i).alias("key")))
-
-    return F.concat(
-        F.array(F.struct(F.lit(WHOLE).alias("kind"), F.xxhash64(F.lit("rest"), words).alias("key"))),
-        keys(DELETED, lambda i: F.xxhash64(F.lit("rest"), *without(i))),
-        keys(REPLACED, lambda i: F.xxhash64(i, *without(i))),
+    words = lines.repartition("place").select("place", F.posexplode(F.split("line", " ")).alias("i", "word"))
+    hashed = words.select("place", "i", F.xxhash64("i", "word").alias("own"), F.xxhash64(F.col("i") - 1, "word").alias("moved"))
+    line = Window.partitionBy("place").orderBy("i")
+    so_far = line.rowsBetween(Window.unboundedPreceding, 0)
+    totals = hashed.select(
+        "place", "i", "own",
+        F.bit_xor("own").over(so_far).alias("up_to"),
+        F.bit_xor("moved").over(so_far).alias("moved_up_to"),
+        F.bit_xor("moved").over(Window.partitionBy("place")).alias("moved_all"),
+    )
+    rest = F.col("up_to").bitwiseXOR(F.col("own")).bitwiseXOR(F.col("moved_all")).bitwiseXOR(F.col("moved_up_to"))
+
+    def key(kind: int, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("key"))
+
+    is_last = F.lead("i").over(line).isNull()
+    return totals.withColumn("is_last", is_last).select(
+        "place",
+        F.inline(F.array_compact(F.array(
+            key(DELETED, rest),
+            key(REPLACED, F.xxhash64("i", rest)),
+            F.when(F.col("is_last"), key(WHOLE, F.col("up_to"))),
+        ))),
     )
 
 
@@ -94,11 +106,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 3, min_words_near: int = 10
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "lines")
     n = F.size("words")
-    line = [F.xxhash64("words").alias("hash_a"), F.xxhash64(F.lit("line"), "words").alias("hash_b")]
-    lines = _lines(docs).where(n >= min_words)
+    line = [F.xxhash64("line").alias("hash_a"), F.xxhash64(F.lit(1), "line").alias("hash_b")]
+    lines = _lines(docs)
     halves = [F.when(n >= min_words_near, k).alias(f"half_{i}") for i, k in enumerate(_half_keys(F.col("words"), n))]
     (
-        lines.select("place", *line, *halves)
+        lines.where(n >= min_words)
+        .select("place", *line, *halves)
         .groupBy("hash_a", "hash_b")
         .agg(F.min("place").alias("first"), *(F.first(f"half_{i}").alias(f"half_{i}") for i in range(len(halves))))
         .write.parquet(f"{folder}/distinct")
@@ -109,10 +122,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 3, min_words_near: int = 10
     half = distinct.select("first", F.explode(F.array(*(f"half_{i}" for i in range(len(halves))))).alias("half")).where("half IS NOT NULL")
     shared = half.groupBy("half").count().where("count > 1").select("half")
     near = half.join(shared, "half").select(F.col("first").alias("place")).distinct()
-    lines.where(n >= min_words_near).select("place", "words").join(near, "place").write.parquet(f"{folder}/near")
+    lines.select("place", "line").join(near, "place").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
 
-    keys = near.select("place", F.explode(_neighbourhood(F.col("words"))).alias("of")).select("place", "of.kind", "of.key")
+    keys = _neighbourhood(near)
     earliest = keys.groupBy("key").agg(
         F.min("place").alias("low"),
         F.min(F.when(F.col("kind") == WHOLE, F.col("place"))).alias("low_whole"),
@@ -125,8 +138,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 3, min_words_near: int = 10
     pairs = keys.join(earliest, "key").where(match < F.col("place")).groupBy("place").agg(F.min(match).alias("earlier"))
     verified = (
         pairs.join(near, "place")
-        .join(near.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-        .where(within_one_word(F.col("words"), F.col("earlier_words")))
+        .join(near.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
+        .where(within_one_word(F.split("line", " "), F.split("earlier_line", " ")))
         .select("place", "earlier", F.lit(1).alias("edits"))
     )
     equal = (
