@@ -124,4 +124,4 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, ids: str = "piec
             )
 
     kept = encoded.drop("text")
-    return kept.mapInArrow(run, kept.drop(ids).withColumn("text", F.lit("").cast("string")).schema)
+    return kept.mapInArrow(run, kept.drop(ids).withColumn("text", F.lit(None).cast("string")).schema)
