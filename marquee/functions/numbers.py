@@ -45,11 +45,15 @@ def json_field_is_number(v: Column, field: str) -> Column:
 def json_field_integer(v: Column, field: str) -> Column:
     """A JSON number truncated toward zero, or null outside the 64-bit range.
 
-    The value goes through ``decimal(38,18)``, which holds every 64-bit
-    integer exactly, so large ids keep all their digits.
+    The fraction is cut from the number's text, since a cast to fewer digits
+    would round it. Numbers in exponent form go through ``decimal(38,18)``,
+    which holds every 64-bit integer exactly.
     """
+    text = F.try_variant_get(v, f"$.{field}", "string")
+    whole = F.regexp_extract(text, "^(-?[0-9]+)(\\.[0-9]+)?\\z", 1)
     dec = F.try_variant_get(v, f"$.{field}", "decimal(38,18)")
-    return F.when(json_field_is_number(v, field), dec.try_cast("bigint"))
+    integer = F.when(whole != "", whole.try_cast("bigint")).otherwise(dec.try_cast("bigint"))
+    return F.when(json_field_is_number(v, field), integer)
 
 
 def json_field_text(v: Column, field: str) -> Column:
@@ -68,12 +72,15 @@ def decimal_text(col: Column) -> Column:
     one fractional digit: 4 gives ``4.0``, 7.25 gives ``7.25``.
 
     Spark renders doubles the JVM way, which switches to exponent form
-    outside [1e-3, 1e7); those values are rewritten in plain digits.
+    outside [1e-3, 1e7); there the point is moved through the digits.
     """
     plain = col.cast("string")
-    as_decimal = F.regexp_replace(
-        F.regexp_replace(col.try_cast("decimal(38,12)").cast("string"), "0+\\z", ""),
-        "\\.\\z",
-        ".0",
-    )
-    return F.when(plain.contains("E"), as_decimal).otherwise(plain)
+    form = "^(-?)([0-9])\\.([0-9]+)E(-?[0-9]+)\\z"
+    sign, first, fraction = (F.regexp_extract(plain, form, i) for i in (1, 2, 3))
+    exponent = F.regexp_extract(plain, form, 4).try_cast("int")
+    digits = F.concat(first, F.when(fraction == "0", "").otherwise(fraction))
+    padded = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
+    after = F.substr(padded, exponent + 2)
+    large = F.concat(F.substr(padded, F.lit(1), exponent + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(plain.contains("E"), F.concat(sign, F.when(exponent > 0, large).otherwise(small))).otherwise(plain)

@@ -10,14 +10,11 @@ def current_assignments(writes: DataFrame) -> DataFrame:
     """Replay segment writes: each user's row with the largest ``write_seq``.
 
     ``written_at`` never decides the order, segment values are not
-    range-checked and a retried write changes nothing. ``max`` of a struct
-    led by ``write_seq`` is a partial aggregate, combined map-side.
+    range-checked and a retried write changes nothing. Both aggregates are
+    hash aggregates, combined map-side.
     """
-    last = F.max(F.struct("write_seq", "cluster_id")).alias("last")
-    return writes.groupBy("user_id").agg(last).select(
-        "user_id",
-        F.col("last.cluster_id").alias("cluster_id"),
-        F.col("last.write_seq").alias("write_seq"),
+    return writes.groupBy("user_id").agg(
+        F.max_by("cluster_id", "write_seq").alias("cluster_id"), F.max("write_seq").alias("write_seq")
     )
 
 

@@ -6,6 +6,8 @@ the epoch, which is what a processing-time trigger of that length groups.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +24,18 @@ def batch_distinct(messages: DataFrame, seconds: int = 1) -> DataFrame:
 
     Comparison is exact and null equals null. The survivor is the message
     with the smallest (partition, offset); equal messages in different
-    batches both survive. Returns the survivors with all message columns and
-    ``batch_start``. The grouping is a hash aggregate with a map-side partial
-    step, so a batch full of retries is combined before the shuffle.
+    batches or topics both survive. Returns the survivors with all message
+    columns and ``batch_start``. Partition and offset are packed into one
+    decimal, which a hash aggregate can hold, so a batch full of retries is
+    combined before the shuffle without sorting text.
     """
-    first = F.min(F.struct("partition", "offset", "arrival", "topic")).alias("first")
+    place = F.col("partition").cast("decimal(10,0)") * F.lit(Decimal(10**19)) + F.col("offset")
     return (
         with_batch(messages, seconds)
-        .groupBy("batch_start", "key", "value")
-        .agg(first)
-        .select(
-            "batch_start",
-            F.col("first.topic").alias("topic"),
-            F.col("first.partition").alias("partition"),
-            F.col("first.offset").alias("offset"),
-            "key",
-            "value",
-            F.col("first.arrival").alias("arrival"),
-        )
+        .withColumn("place", place)
+        .groupBy("batch_start", "topic", "key", "value")
+        .agg(*(F.min_by(c, "place").alias(c) for c in ("partition", "offset", "arrival")))
+        .select("batch_start", "topic", "partition", "offset", "key", "value", "arrival")
     )
 
 

@@ -82,14 +82,13 @@ class Clustering:
     converged_iterations: int
 
 
-def _pin(df: DataFrame, id_col: str) -> DataFrame:
+def _pin(df: DataFrame, id_col: str, partitions: int) -> DataFrame:
     """Fix the partitioning and row order of a fit's input.
 
     k-means|| initialisation samples per partition, so the same seed only
     gives the same fit when the input is laid out the same way.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, id_col).sortWithinPartitions(id_col)
+    return df.repartition(partitions, id_col).sortWithinPartitions(id_col)
 
 
 def fit_kmeans(
@@ -99,13 +98,16 @@ def fit_kmeans(
     id_col: str,
     features: str = "features",
     seed: int = SEED,
+    partitions: int = 16,
 ) -> Clustering:
     """Fit Euclidean k-means and number clusters by smallest member id.
 
+    ``partitions`` is part of the fit: raise it with the data, not with the cluster.
+
     Ties in assignment go to the lower number. Centres that end up with no
     member are numbered after the others, in model order.
     """
-    data = _pin(vectors.select(id_col, array_to_vector(F.col(features)).alias("_vec")), id_col)
+    data = _pin(vectors.select(id_col, array_to_vector(F.col(features)).alias("_vec")), id_col, partitions)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_vec", predictionCol="_pred").fit(data)
     model_centers = [[float(x) for x in c] for c in model.clusterCenters()]
     smallest = (

@@ -13,17 +13,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 from pyspark.storagelevel import StorageLevel
 
+from marquee.session import job_folder
+
 # Settings of the taste model.
 RANK = 50
 MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-
 
 @dataclass
 class FactorModel:
@@ -35,9 +34,14 @@ class FactorModel:
 
 
 def _dense_ids(ids: DataFrame, col: str) -> DataFrame:
-    """Map 64-bit ids to dense 32-bit indexes (``col``, ``_idx``)."""
-    indexed = ids.select(col).distinct().rdd.map(lambda r: r[0]).zipWithIndex()
-    return indexed.toDF([col, "_idx"]).withColumn("_idx", F.col("_idx").cast("int"))
+    """Number the distinct ids in their order, as 32-bit indexes (``col``, ``_idx``).
+
+    The map is written once and read back, so all that uses it sees the same numbers.
+    """
+    spark, path = ids.sparkSession, job_folder(ids.sparkSession, "id_maps")
+    indexed = ids.select(col).distinct().sort(col).rdd.map(lambda r: r[0]).zipWithIndex()
+    spark.createDataFrame(indexed, f"{col} bigint, _idx bigint").withColumn("_idx", F.col("_idx").cast("int")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fit_factors(
@@ -46,38 +50,25 @@ def fit_factors(
     max_iter: int = MAX_ITER,
     reg_param: float = REG_PARAM,
     seed: int = SEED,
+    blocks: int = 10,
 ) -> FactorModel:
     """Fit ALS on ``user_id, movie_id, rating`` and return both factor tables.
 
-    ``pyspark.ml`` needs 32-bit ids. Ids are used as they are when they fit
-    (checked with one aggregate); otherwise they are mapped to dense indexes
-    and the factor tables are joined back to the original ids.
+    ``pyspark.ml`` needs 32-bit ids, so ids are numbered in their order; the
+    factor tables have the original ids. ``blocks`` is part of the fit: raise
+    it with the data, not with the cluster.
     """
     # ALS reads its input more than once; keep the three columns it needs.
     base = ratings.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bounds = base.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")).first()
-        fits = all(b is None or _INT_MIN <= b <= _INT_MAX for b in bounds)
-        user_map = item_map = None
-        if fits:
-            data = base.select(
-                F.col("user_id").cast(IntegerType()).alias("_u"),
-                F.col("movie_id").cast(IntegerType()).alias("_i"),
-                F.col("rating").cast("float").alias("_r"),
-            )
-        else:
-            user_map = _dense_ids(base, "user_id").persist()
-            item_map = _dense_ids(base, "movie_id").persist()
-            data = (
-                base.join(user_map, "user_id")
-                .withColumnRenamed("_idx", "_u")
-                .join(item_map, "movie_id")
-                .withColumnRenamed("_idx", "_i")
-                .select("_u", "_i", F.col("rating").cast("float").alias("_r"))
-            )
-        # One block per core (at least Spark's default of ten), so each ALS
-        # step is spread over the whole cluster.
-        blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+        user_map, item_map = _dense_ids(base, "user_id"), _dense_ids(base, "movie_id")
+        data = (
+            base.join(user_map, "user_id")
+            .withColumnRenamed("_idx", "_u")
+            .join(item_map, "movie_id")
+            .withColumnRenamed("_idx", "_i")
+            .select("_u", "_i", F.col("rating").cast("float").alias("_r"))
+        )
         als = ALS(
             rank=rank,
             maxIter=max_iter,
@@ -99,12 +90,8 @@ def fit_factors(
     items = model.itemFactors.select(
         F.col("id").alias("_idx"), F.col("features").cast("array<double>").alias("features")
     )
-    if fits:
-        users = users.select(F.col("_idx").cast("bigint").alias("user_id"), "features")
-        items = items.select(F.col("_idx").cast("bigint").alias("movie_id"), "features")
-    else:
-        users = users.join(user_map, "_idx").select("user_id", "features")
-        items = items.join(item_map, "_idx").select("movie_id", "features")
+    users = users.join(user_map, "_idx").select("user_id", "features")
+    items = items.join(item_map, "_idx").select("movie_id", "features")
     return FactorModel(model, users, items)
 
 

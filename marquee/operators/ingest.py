@@ -139,12 +139,14 @@ def _json_object(value: Column) -> Column:
     """A VARIANT of the message when it is exactly one JSON object.
 
     ``try_parse_json`` rejects broken JSON, single quotes, NaN and repeated
-    field names, but tolerates text after the value, so the trimmed text must
-    also start with ``{`` and end with ``}``.
+    field names, but tolerates text after the value. The message is therefore
+    parsed as the first item of an array whose second item must be ``"end"``.
     """
     trimmed = trim_json_space(value)
     shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(shaped, F.try_parse_json(trimmed))
+    pair = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"end"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == "end"
+    return F.when(shaped & alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def decode_views(messages: DataFrame) -> DataFrame:

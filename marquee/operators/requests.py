@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import decimal_text
@@ -30,16 +30,12 @@ def rating_body_line() -> F.Column:
 def rating_requests(ratings: DataFrame) -> DataFrame:
     """One request per valid rating event, repeats included.
 
-    Exact copies of one message (same topic, partition and offset) would
-    share an id, so the second and later copies get ``#<n>`` appended; the
-    window is keyed by the message, so no key holds more than its copies.
+    A message's place in its topic is unique, and so is its request's id.
     """
-    copy = F.row_number().over(Window.partitionBy("topic", "partition", "offset").orderBy("arrival"))
-    unique_id = F.when(copy > 1, F.concat(request_id(), F.lit("#"), copy.cast("string"))).otherwise(request_id())
     return ratings.select(
         "partition",
         "offset",
-        unique_id.alias("request_id"),
+        request_id().alias("request_id"),
         "user_id",
         user_path().alias("path"),
         rating_body_line().alias("body"),

@@ -145,14 +145,14 @@ def approx_item_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def presence_export(spark: SparkSession, root: str, out: str | None = None, writer=None) -> DataFrame:
     """Presence marks of the counted views, written as a table to ``out``;
-    with ``writer`` they are also handed to it, partition by partition, in
-    ``set_at`` order within each partition."""
+    with ``writer`` they are also handed to it, all marks of a key in one
+    partition and in ``set_at`` order."""
     marks = aud.presence_marks(counted_views(spark, root))
     out = out or job_folder(spark, "presence_marks")
     write_table(marks, out)
     written = spark.read.parquet(out)
     if writer is not None:
-        deliver(written.sortWithinPartitions("set_at"), writer)
+        deliver(written.repartition("key").sortWithinPartitions("set_at"), writer)
     return written
 
 

@@ -173,10 +173,27 @@ def test_presence_keys_round_trip(spark):
 
 
 @pytest.mark.parametrize("x,text", [(4.0, "4.0"), (2.5, "2.5"), (7.25, "7.25"), (-2.5, "-2.5"), (0.0, "0.0"),
-                                    (1e7, "10000000.0"), (0.0005, "0.0005")])
+                                    (1e7, "10000000.0"), (0.0005, "0.0005"), (1e30, "1" + "0" * 30 + ".0"),
+                                    (1e-13, "0.0000000000001"), (0.0001234567890123, "0.0001234567890123"),
+                                    (-12345678.25, "-12345678.25")])
 def test_decimal_text(spark, x, text):
     from pyspark.sql import functions as F
 
     from marquee.functions.numbers import decimal_text
 
     assert spark.createDataFrame([(x,)], "x double").select(decimal_text(F.col("x"))).first()[0] == text
+
+
+@pytest.mark.parametrize("tail", [' {"x":1}', "}", ",{}", ' "end"', "]"])
+def test_text_after_the_object_is_rejected(spark, tail):
+    view = '{"timestamp":1,"item":10,"user":1, "x":0}'
+    rating = '{"timestamp":1,"item":10,"user":1,"rating":4.0}'
+    assert [r["valid"] for r in ingest.decode_views(messages(spark, [view, view + tail])).collect()] == [True, False]
+    decoded = ingest.decode_rating_events(messages(spark, [rating, rating + tail])).collect()
+    assert [r["valid"] for r in decoded] == [True, False]
+
+
+def test_long_fractions_are_cut_not_rounded(spark):
+    value = '{"timestamp":1, "item":2.99999999999999999999, "user":-2.99999999999999999999}'
+    row = ingest.decode_views(messages(spark, [value])).first()
+    assert (row["item_id"], row["user_id"]) == (2, -2)
