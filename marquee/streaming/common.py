@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marquee.functions.time import truncate_seconds
+from marquee.sources.tables import MESSAGE_SCHEMA
+
 # Trigger value that processes what is available now, in several batches, then stops.
 AVAILABLE_NOW = "available_now"
 
@@ -49,16 +54,49 @@ def start_files(
     return with_trigger(writer, trigger).start(path)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read every ``batch_id=<n>`` folder under ``path`` (empty when none)."""
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a partitioned folder (empty when it does not exist yet); ``schema`` names the partition columns too."""
     try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    except Exception as err:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:  # the folder does not exist before the first batch
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read every ``batch_id=<n>`` folder under ``path`` (empty when none)."""
+    return read_parts(spark, path, f"{schema}, batch_id bigint")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rows, replacing the same batch from an earlier try."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def with_hour(df: DataFrame, batch_seconds: int, arrival: str = "arrival") -> DataFrame:
+    """Add ``hour``: the hour, counted from the epoch, in which the row's arrival batch starts."""
+    start = truncate_seconds(F.col(arrival), batch_seconds)
+    return df.withColumn("hour", F.floor(F.unix_seconds(start) / 3600).cast("bigint"))
+
+
+def write_hours(df: DataFrame, path: str, *parts: str) -> None:
+    """Write rows by ``hour`` (and ``parts``), replacing the hours they hold and no others."""
+    writer = df.write.partitionBy("hour", *parts).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def keep_messages(df: DataFrame, path: str, batch_id: int, batch_seconds: int) -> DataFrame:
+    """Keep a micro-batch's messages by hour; return all messages kept so far for the hours it touches.
+
+    Results computed from whole hours don't depend on where one micro-batch
+    ends and the next begins, nor on the order in which messages are read,
+    and a batch lists the folders of its own hours only.
+    """
+    spark, schema = df.sparkSession, f"{MESSAGE_SCHEMA}, hour bigint, batch_id bigint"
+    rows = with_hour(df, batch_seconds).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
+    if not hours:
+        return spark.createDataFrame([], schema)
+    write_hours(rows, path, "batch_id")
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/hour={h}" for h in hours))

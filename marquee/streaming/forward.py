@@ -1,9 +1,10 @@
 """The rating forwarder: ratings topic to an outbox of delivery requests.
 
-Every 15-second batch is deduplicated on raw key and value, decoded, and
-each valid rating becomes one request (all of them, not one per batch). The
-outbox is written once per batch id before delivery is attempted, and a
-committed batch is never processed again, so a restart does not resend it.
+Every 15 seconds of arrival are deduplicated on raw key and value, decoded, and
+each valid rating becomes one request (all of them, not one per batch). A copy
+that an earlier micro-batch has already forwarded is left out. The outbox is
+written once per batch id before delivery is attempted, and a committed batch
+is never processed again, so a restart does not resend it.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.batches import batch_distinct
+from marquee.operators.batches import batch_distinct, with_batch
 from marquee.operators.ingest import decode_rating_events, message_quarantine
 from marquee.operators.requests import rating_body_line, request_id, user_path
 from marquee.operators.sinks import deliver
-from marquee.streaming.common import QUARANTINE_SCHEMA, read_batches, start_batches, write_batch
+from marquee.streaming.common import QUARANTINE_SCHEMA, keep_messages, read_batches, start_batches, write_batch
 
 OUTBOX_SCHEMA = (
     "partition int, offset bigint, batch_start timestamp, request_id string, user_id bigint, path string, body string"
@@ -37,7 +39,11 @@ def start_rating_forwarder(
     executors). Delivery is at least once; ``request_id`` is stable."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        decoded = decode_rating_events(batch_distinct(df, batch_seconds)).persist()
+        kept = keep_messages(df, f"{out}/messages", batch_id, batch_seconds).persist()
+        fresh = batch_distinct(kept.where(F.col("batch_id") == batch_id), batch_seconds)
+        earlier = with_batch(kept.where(F.col("batch_id") < batch_id), batch_seconds)
+        same = [fresh[c].eqNullSafe(earlier[c]) for c in ("batch_start", "topic", "key", "value")]
+        decoded = decode_rating_events(fresh.join(earlier, same, "left_anti")).persist()
         try:
             requests = decoded.where("valid").select(
                 "partition",
@@ -52,6 +58,7 @@ def start_rating_forwarder(
             write_batch(message_quarantine(decoded, "undecodable"), f"{out}/quarantine", batch_id)
         finally:
             decoded.unpersist()
+            kept.unpersist()
         if sender is not None:
             written = df.sparkSession.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox/batch_id={batch_id}")
             deliver(written, sender)

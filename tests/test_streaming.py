@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from marquee.sources.topics import read_topic_stream
@@ -66,12 +65,11 @@ def test_views_deduplicate_within_a_batch_only(spark):
     assert "cluster_0_item_10_user_1" in keys and not any("user_99" in k for k in keys)
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
-def test_running_views_continue_after_restart(spark, snapshot_every):
+def test_running_views_continue_after_restart(spark):
     seg = segments(spark)
     out = run_twice(
         spark,
-        lambda s, o, c: audience.start_running_views(s, seg, o, c, AVAILABLE_NOW, snapshot_every=snapshot_every),
+        lambda s, o, c: audience.start_running_views(s, seg, o, c, AVAILABLE_NOW),
         BATCHES[:2],
         BATCHES[2:],
     )
@@ -94,6 +92,45 @@ def test_live_viewers_expire_on_arrival_time(spark):
     assert got == {(0, 10): 1, (1, 20): 1}
 
 
+def test_results_do_not_depend_on_micro_batches(spark):
+    seg = segments(spark)
+    # Copies of one view in the same second, split over files that are read newest first.
+    files = [[(4000, 0, 1, 10)], [(0, 0, 1, 10), (0, 0, 2, 10)], [(0, 0, 1, 10)]]
+    out = run_twice(spark, lambda s, o, c: audience.start_view_counts(s, seg, o, c, AVAILABLE_NOW), files[:2], files[2:])
+    assert [r["views"] for r in audience.read_cumulative_views(spark, out).collect()] == [3]
+    out = run_twice(spark, lambda s, o, c: audience.start_running_views(s, seg, o, c, AVAILABLE_NOW), files[:2], files[2:])
+    rows = audience.read_running_views(spark, out).collect()
+    assert {(r["offset"], r["views_so_far"]) for r in rows} == {(1, 1), (2, 2), (0, 3)}
+    out = run_twice(spark, lambda s, o, c: audience.start_batch_counts(s, o, c, AVAILABLE_NOW), files[:2], files[2:])
+    rows = audience.read_batch_counts(spark, out).orderBy("batch_start").collect()
+    assert [tuple(r)[1:] for r in rows] == [(3, 2, 2), (1, 1, 1)]
+
+
+def test_presence_ends_without_another_view(spark):
+    seg = segments(spark)
+    # The last message is by a user without a segment; it moves the clock all the same.
+    out = run_twice(
+        spark, lambda s, o, c: audience.start_view_counts(s, seg, o, c, AVAILABLE_NOW),
+        [[(0, 0, 1, 10)], [(1800, 0, 2, 10)]], [[(4000, 0, 99, 10)]],
+    )
+    assert [tuple(r) for r in audience.read_active_viewers(spark, out).collect()] == [(0, 10, 1)]
+    last = T0.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=5399)
+    assert audience.read_active_viewers(spark, out, as_of=last).count() == 1
+    assert audience.read_active_viewers(spark, out, as_of=last + dt.timedelta(seconds=1)).count() == 0
+    assert [tuple(r) for r in audience.read_segment_audience(spark, out).collect()] == [(0, 10, 2, 1)]
+
+
+def test_forwarder_sends_a_copy_in_a_later_micro_batch_once(spark):
+    base = tempfile.mkdtemp(prefix="marquee-forward-")
+    body = '{"timestamp":1,"user":7,"item":42,"rating":4}'
+    for offset, second in enumerate((0, 3, 20)):
+        row = ("ratings", 0, offset, None, body, T0 + dt.timedelta(seconds=second))
+        spark.createDataFrame([row], MESSAGE).coalesce(1).write.mode("append").parquet(f"{base}/src")
+        stream = read_topic_stream(spark, "ratings", path=f"{base}/src")
+        forward.start_rating_forwarder(stream, f"{base}/out", f"{base}/ck", None, AVAILABLE_NOW).awaitTermination()
+    assert sorted(r["offset"] for r in forward.read_outbox(spark, f"{base}/out").collect()) == [0, 2]
+
+
 def test_forwarder_writes_each_batch_once_and_sends(spark):
     sent = tempfile.mkdtemp(prefix="marquee-sent-")
 
