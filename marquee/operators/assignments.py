@@ -104,3 +104,10 @@ def segment_transitions(writes: DataFrame) -> DataFrame:
         "user_id", F.lag("cluster_id").over(order).alias("from_cluster"), F.col("cluster_id").alias("to_cluster")
     ).where(F.col("from_cluster").isNotNull() & (F.col("from_cluster") != F.col("to_cluster")))
     return moves.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("moves"))
+
+
+def assignment_fields(current: DataFrame, name: str = "clusterAssignment") -> DataFrame:
+    """Current segments as fields of one hash of a key-value store, all as text."""
+    return current.select(
+        F.lit(name).alias("hash"), F.col("user_id").cast("string").alias("field"), F.col("cluster_id").cast("string").alias("value")
+    )

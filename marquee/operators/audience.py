@@ -145,3 +145,28 @@ def segment_top_items(cumulative: DataFrame, movies: DataFrame, n: int = 10) ->
     return top.join(titles, "item_id", "left").select(
         "cluster_id", F.col("item_rank").cast("int").alias("item_rank"), "item_id", "title", "views"
     )
+
+
+def segment_genre_profile(cumulative: DataFrame, movies: DataFrame) -> DataFrame:
+    """Views, share of the segment's views, and lift over the whole audience, per segment and genre.
+
+    Views are counted per item before titles' genres are spread, so the work
+    after that follows the catalogue. Items that are no movies are left out;
+    a movie's views count once for each of its genres.
+    """
+    genres = F.array_distinct(F.filter(F.split("genres", "\\|", -1), lambda g: g != ""))
+    views = cumulative.join(movies.select(F.col("movie_id").alias("item_id"), genres.alias("genres")), "item_id")
+    totals = (
+        views.groupBy("cluster_id")
+        .agg(F.sum("views").alias("of_segment"))
+        .withColumn("of_all", F.sum("of_segment").over(Window.partitionBy(F.lit(0))))
+    )
+    share = F.col("views") / F.col("of_segment")
+    overall = F.sum("views").over(Window.partitionBy("genre")) / F.col("of_all")
+    return (
+        views.select("cluster_id", F.explode("genres").alias("genre"), "views")
+        .groupBy("cluster_id", "genre")
+        .agg(F.sum("views").cast("bigint").alias("views"))
+        .join(totals, "cluster_id")
+        .select("cluster_id", "genre", "views", share.alias("share"), (share / overall).alias("lift"))
+    )

@@ -76,6 +76,31 @@ def valid_ratings(parsed: DataFrame) -> DataFrame:
     return parsed.where("valid").select("line_id", "user_id", "movie_id", "rating")
 
 
+def latest_ratings(parsed: DataFrame, events: DataFrame) -> DataFrame:
+    """Each user's latest rating of each movie, from parsed lines and decoded events.
+
+    Events are newer than lines and ordered by (arrival, partition, offset);
+    lines by their fourth field in epoch seconds, oldest where it is none,
+    then by ``line_id``.
+    """
+    field = F.try_element_at(F.split("value", ",", -1), F.lit(4))
+    seconds = F.when(field.rlike("^[0-9]+\\z"), field.try_cast("bigint"))
+
+    def version(from_topic: bool, *order: Column) -> Column:
+        a, b, c = (x.cast("bigint") for x in order)
+        return F.struct(F.lit(from_topic).alias("from_topic"), a.alias("a"), b.alias("b"), c.alias("c"), "rating").alias("version")
+
+    of_line = version(False, seconds, F.col("line_id"), F.lit(0))
+    of_event = version(True, F.unix_micros("arrival"), F.col("partition"), F.col("offset"))
+    return (
+        parsed.where("valid").select("user_id", "movie_id", of_line)
+        .unionByName(events.where("valid").select("user_id", F.col("item_id").alias("movie_id"), of_event))
+        .groupBy("user_id", "movie_id")
+        .agg(F.max("version").alias("version"))
+        .select("user_id", "movie_id", "version.rating", "version.from_topic")
+    )
+
+
 def rating_line_quarantine(parsed: DataFrame) -> DataFrame:
     """Rejected rating lines with their file, line number and raw text."""
     return parsed.where(~F.col("valid")).select(

@@ -60,3 +60,15 @@ def rating_bulk_requests(ratings: DataFrame) -> DataFrame:
             F.size("lines").cast("bigint").alias("n_ratings"),
         )
     )
+
+
+def undelivered_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Requests that no attempt in the delivery log got a 2xx answer for, with their number of attempts."""
+    tries = log.groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("attempts"), F.coalesce(F.max(F.col("status").between(200, 299)), F.lit(False)).alias("answered")
+    )
+    return (
+        requests.join(tries, ["partition", "offset"], "left")
+        .where("answered IS NOT TRUE")
+        .select("partition", "offset", "request_id", "user_id", "path", "body", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"))
+    )

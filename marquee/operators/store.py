@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,28 @@ def audience_map(counts: DataFrame) -> DataFrame:
     return counts.groupBy("cluster_id").agg(
         F.map_from_entries(F.collect_list(F.struct("item_id", "viewers"))).alias("items")
     )
+
+
+def replay_marks(kv: DataFrame, marks: DataFrame, snapshot_at: dt.datetime, as_of: dt.datetime) -> DataFrame:
+    """Keys live at ``as_of`` after the marks set since ``snapshot_at`` were applied to the dump taken then.
+
+    A mark overwrites its key, also one that never expires (``ttl_seconds``
+    -1, ``expires_at`` null). Only a key's latest mark matters.
+    """
+
+    def after(start: F.Column) -> F.Column:
+        return start + F.make_interval(secs=F.col("ttl_seconds"))
+
+    latest = (
+        marks.where((F.col("set_at") > F.lit(snapshot_at)) & (F.col("set_at") <= F.lit(as_of)))
+        .groupBy("key")
+        .agg(F.max_by(F.struct("value", "ttl_seconds"), "set_at").alias("mark"), F.max("set_at").alias("set_at"))
+        .select("key", F.col("mark.value").cast("string").alias("value"), "mark.ttl_seconds", "set_at")
+        .select("key", "value", after(F.col("set_at")).alias("expires_at"))
+    )
+    stored = kv.select("key", "value", F.when(F.col("ttl_seconds") != -1, after(F.lit(snapshot_at))).alias("expires_at"))
+    return (
+        stored.join(latest, "key", "left_anti")
+        .unionByName(latest)
+        .where(F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(as_of)))
+    )

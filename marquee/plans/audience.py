@@ -21,6 +21,8 @@ from marquee.sources.tables import read_table
 
 # The default moment at which presence is read.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 8, 20, 0, 0, tzinfo=dt.timezone.utc)
+# The default moment at which the key-value dump was taken.
+DEFAULT_SNAPSHOT_AT = dt.datetime(2026, 3, 8, 19, 30, 0, tzinfo=dt.timezone.utc)
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -207,3 +209,38 @@ def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
     to the new one. Retries of the same segment are not moves.
     """
     return asg.segment_transitions(read_table(spark, root, "segment_writes"))
+
+
+def assignment_export(spark: SparkSession, root: str, out: str | None = None, writer=None) -> DataFrame:
+    """Every user's current segment as a field of one hash, written as a table
+    to ``out`` and, with ``writer``, handed to it partition by partition."""
+    out = out or job_folder(spark, "assignment_fields")
+    write_table(asg.assignment_fields(_current(spark, root)), out)
+    fields = spark.read.parquet(out)
+    if writer is not None:
+        deliver(fields, writer)
+    return fields
+
+
+def segment_genre_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The genres each segment views, with their share and their lift over the whole audience."""
+    return aud.segment_genre_profile(cumulative_views(spark, root), read_table(spark, root, "movies"))
+
+
+def undelivered_requests(spark: SparkSession, root: str, seconds: int = 15, sender=None) -> DataFrame:
+    """The forwarder's requests (repeats within ``seconds`` dropped) that the
+    delivery log doesn't acknowledge; with ``sender``, they are sent again
+    under their old request ids."""
+    events = decode_rating_events(batches.batch_distinct(read_table(spark, root, "rating_messages"), seconds)).where("valid")
+    missing = requests.undelivered_requests(requests.rating_requests(events), read_table(spark, root, "delivery_log"))
+    if sender is not None:
+        deliver(missing, sender)
+    return missing
+
+
+def presence_store_replay(
+    spark: SparkSession, root: str, snapshot_at: dt.datetime = DEFAULT_SNAPSHOT_AT, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Keys of the key-value dump live at ``as_of``, after the presence marks set since the dump."""
+    marks = aud.presence_marks(counted_views(spark, root))
+    return store.replay_marks(read_table(spark, root, "kv_snapshot"), marks, snapshot_at, as_of)

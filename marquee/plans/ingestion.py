@@ -90,6 +90,18 @@ def ratings_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{out}/ratings")
 
 
+def ratings_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each user's latest rating of each movie, from the ratings files and the ratings topic.
+
+    Written to ``out`` (by default a new folder under the checkpoint root),
+    replacing the older version, and returned as written.
+    """
+    events = ingest.decode_rating_events(read_table(spark, root, "rating_messages"))
+    out = out or job_folder(spark, "ratings_refresh")
+    write_table(ingest.latest_ratings(parsed_rating_lines(spark, root), events), out)
+    return spark.read.parquet(out)
+
+
 def vector_file_scan(spark: SparkSession, root: str, dims: int = 16, out: str | None = None) -> DataFrame:
     """Every vector line as ``line_id, features, valid``; rejected lines go
     to ``<out>/quarantine`` with their raw text."""

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from marquee.operators import clustering as km
 from marquee.operators.factors import factor_statistics as factor_stats
-from marquee.operators.factors import dimension_statistics, fit_factors, fitted_values
+from marquee.operators.factors import dimension_statistics, dot, fit_factors, fitted_values
+from marquee.operators.recommendations import best_products
 from marquee.plans import segmentation as seg
 from marquee.plans.ingestion import ratings, ratings_from_files, vectors
 from marquee.operators.ingest import valid_ratings
 from marquee.operators.sinks import write_table
 from marquee.session import assignment_table, job_folder
+from marquee.sources.tables import read_table
 
 # Settings of the vector-file clustering.
 VECTOR_K = 2
@@ -212,3 +214,54 @@ def als_training_error(spark: SparkSession, root: str) -> DataFrame:
         F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"),
         F.stddev_pop("rating").alias("rating_stddev"),
     )
+
+
+def movie_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` movies that each user hasn't rated and would like most by the rating model."""
+    r = cleaned_ratings(spark, root)
+    fm = fit_factors(r)
+    rated = r.groupBy("user_id").agg(F.collect_set("movie_id").alias("skip"))
+    users = fm.user_factors.join(rated, "user_id").select(F.col("user_id").alias("id"), "features", "skip")
+    best = best_products(users, fm.item_factors.withColumnRenamed("movie_id", "id"), n)
+    titles = read_table(spark, root, "movies").select(F.col("movie_id").alias("item"), "title")
+    return best.join(titles, "item", "left").select(
+        F.col("id").alias("user_id"), "item_rank", F.col("item").alias("movie_id"), "title", F.col("product").alias("prediction")
+    )
+
+
+def similar_movies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` movies most like each rated movie, by the cosine of their rating factors."""
+    length = F.sqrt(dot(F.col("features"), F.col("features")))
+    unit = F.transform("features", lambda x: x / F.col("length"))
+    movies = item_factors(spark, root).withColumn("length", length).where("length > 0").select(
+        F.col("movie_id").alias("id"), unit.alias("features")
+    )
+    return best_products(movies.withColumn("skip", F.array("id")), movies, n).select(
+        F.col("id").alias("movie_id"), "item_rank", F.col("item").alias("similar_id"), F.col("product").alias("similarity")
+    )
+
+
+def rating_holdout_error(spark: SparkSession, root: str, percent: int = 60, seed: int = 123) -> DataFrame:
+    """The rating model's error on ratings it wasn't fitted on, next to that of the mean rating.
+
+    A hash of the user and the movie puts about ``percent`` of the pairs in
+    the train part. Test ratings are scored when the train part has both
+    their user and their movie.
+    """
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id", "movie_id").cast("binary"))
+    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
+    r = cleaned_ratings(spark, root).withColumn("train", draw < percent)
+    train = r.where("train")
+    mean = train.agg(F.avg("rating")).first()[0]
+    predicted = fitted_values(r.where("NOT train"), fit_factors(train))
+
+    def rmse(guess: F.Column) -> F.Column:
+        return F.sqrt(F.avg(F.when(F.col("prediction").isNotNull(), F.pow(F.col("rating") - guess, 2))))
+
+    return r.join(predicted, ["user_id", "movie_id"], "left").agg(
+        F.count_if("train").alias("train"),
+        F.count_if(~F.col("train")).alias("test"),
+        F.count("prediction").alias("scored"),
+        rmse(F.col("prediction")).alias("rmse"),
+        rmse(F.lit(mean)).alias("baseline_rmse"),
+    )

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "movies", "members", "rating_lines", "view_messages", "rating_messages",
-    "text_lines", "vector_lines", "segment_writes", "kv_snapshot",
+    "text_lines", "vector_lines", "segment_writes", "kv_snapshot", "delivery_log",
 ]
 
 
