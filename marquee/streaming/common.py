@@ -81,8 +81,12 @@ def with_hour(df: DataFrame, batch_seconds: int, arrival: str = "arrival") -> Da
 
 
 def write_hours(df: DataFrame, path: str, *parts: str) -> None:
-    """Write rows by ``hour`` (and ``parts``), replacing the hours they hold and no others."""
-    writer = df.write.partitionBy("hour", *parts).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write rows by ``hour`` (and ``parts``), replacing the hours they hold and no others.
+
+    Rows are gathered by hour first, so an hour makes few files; adaptive
+    execution splits large hours and joins small ones.
+    """
+    writer = df.hint("rebalance", F.col("hour")).write.partitionBy("hour", *parts).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
