@@ -22,7 +22,7 @@ from marquee.session import job_folder
 
 # Shares of a string's length that its anchor takes: first short, then longer for anchors that too many contexts have.
 ANCHORS = (0.16, 0.97, 1)
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 19
 CONTEXTS_PER_ANCHOR = 1000
 
 
@@ -30,16 +30,18 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of a byte-valued text sorted by their first ``depth`` symbols at least."""
     order, known = text.astype(np.int64), 1
     while True:
-        rows = np.argsort(order, kind="stable")
-        order[rows] = np.cumsum(np.concatenate([[0], np.diff(order[rows]) != 0]))
-        if known >= depth or order[rows[-1]] == len(text) - 1:
-            return rows
-        times = max(2, min(7, 62 // int(len(text) + 1).bit_length())) if known > 1 else 2
+        # As many neighbouring ranks as fit a 64-bit key are compared at once.
+        base = int(order.max()) + 2
+        times = 62 // base.bit_length()
         key = np.zeros(len(text), np.int64)
         for i in range(times):
-            key *= len(text) + 1
+            key *= base
             key[: max(0, len(text) - i * known)] += order[i * known :] + 1
-        order, known = key, known * times
+        known *= times
+        rows = np.argsort(key)
+        order[rows] = np.cumsum(np.concatenate([[0], np.diff(key[rows]) != 0]))
+        if known >= depth or order[rows[-1]] == len(text) - 1:
+            return rows
 
 
 def repeated_suffixes(text: np.ndarray, length: int) -> np.ndarray:
