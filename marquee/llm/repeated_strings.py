@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -211,10 +212,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, the remaining bytes, to the columns of ``docs`` (columns of
     these names are replaced). Cuts may fall inside a character, so the rest
-    is binary. A null text has no bytes.
+    is binary. A null text has no bytes. The texts stay cached on the
+    executors' disks until the session ends or clears its cache.
     """
     names = ["n_bytes", "n_removed", "n_spans", "kept"]
+    # Texts are joined with spans several times: laid out once by their key, they are shuffled once.
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.drop(*names).withColumn("text_key", F.xxhash64("text"))
+    keyed = keyed.repartition(n_parts, "doc_id", "text_key").persist(StorageLevel.DISK_ONLY)
     spans = repeated_spans(keyed.select("doc_id", "text_key", "text"), length)
     by_text = spans.groupBy("doc_id", "text_key").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
