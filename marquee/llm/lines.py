@@ -16,16 +16,25 @@ from marquee.session import job_folder
 LINES_PER_TEXT = 1 << 31
 # What a key of the neighbourhood stands for.
 REPLACED, WHOLE, DELETED = 0, 1, 2
+# Lines of fewer words are looked up without first asking whether another line has one half of theirs: most do.
+SHORT = 10
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: no spaces stand between words.
+UNSPACED = r"([\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3041}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
+
+
+def _words(line: str) -> Column:
+    """What single spaces separate; in scripts without spaces, every character."""
+    is_ascii = F.octet_length(line) == F.length(line)
+    return F.split(F.when(is_ascii, F.col(line)).otherwise(F.regexp_replace(line, UNSPACED, " $1")), " ")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: line, words, and place, which orders all lines by document and number."""
+    """One row per line that isn't blank: line, and place, which orders all lines by document and number."""
     doc_id = F.coalesce("doc_id", F.lit(-(1 << 63)))
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         "line",
-        F.split("line", " ").alias("words"),
         (doc_id.cast("decimal(20,0)") * F.lit(LINES_PER_TEXT) + F.col("line_no")).cast("decimal(30,0)").alias("place"),
-    )
+    ).where(F.col("line").rlike(r"(?U)\S"))
 
 
 def _half_keys(words: Column, n: Column) -> list[Column]:
@@ -44,19 +53,23 @@ def _half_keys(words: Column, n: Column) -> list[Column]:
     return keys
 
 
-def _neighbourhood(lines: DataFrame) -> DataFrame:
+def _neighbourhood(lines: DataFrame, min_chars: int) -> DataFrame:
     """The keys (place, kind, key) of each line (place, line): itself, and without each of its words.
 
+    Keys that stand for fewer than ``min_chars`` characters, spaces not counted, are left out.
+
     A line's key is the exclusive or of its words' hashes, each made with the
     word's number. Dropping a word moves the later words up by one, so running
     totals with both numberings give every key in one pass over the words.
     """
-    words = lines.repartition("place").select("place", F.posexplode(F.split("line", " ")).alias("i", "word"))
-    hashed = words.select("place", "i", F.xxhash64("i", "word").alias("own"), F.xxhash64(F.col("i") - 1, "word").alias("moved"))
+    n_chars = F.length(F.replace("line", F.lit(" "))).alias("n_chars")
+    words = lines.repartition("place").select("place", n_chars, F.posexplode(_words("line")).alias("i", "word"))
+    n_left = (F.col("n_chars") - F.length("word")).alias("n_left")
+    hashed = words.select("place", "i", "n_chars", n_left, F.xxhash64("i", "word").alias("own"), F.xxhash64(F.col("i") - 1, "word").alias("moved"))
     line = Window.partitionBy("place").orderBy("i")
     so_far = line.rowsBetween(Window.unboundedPreceding, 0)
     totals = hashed.select(
-        "place", "i", "own",
+        "place", "i", "own", "n_chars", "n_left",
         F.bit_xor("own").over(so_far).alias("up_to"),
         F.bit_xor("moved").over(so_far).alias("moved_up_to"),
         F.bit_xor("moved").over(Window.partitionBy("place")).alias("moved_all"),
@@ -70,9 +83,9 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     return totals.withColumn("is_last", is_last).select(
         "place",
         F.inline(F.array_compact(F.array(
-            key(DELETED, rest),
-            key(REPLACED, F.xxhash64("i", rest)),
-            F.when(F.col("is_last"), key(WHOLE, F.col("up_to"))),
+            F.when(F.col("n_left") >= min_chars, key(DELETED, rest)),
+            F.when(F.col("n_left") >= min_chars, key(REPLACED, F.xxhash64("i", rest))),
+            F.when(F.col("is_last") & (F.col("n_chars") >= min_chars), key(WHOLE, F.col("up_to"))),
         ))),
     )
 
@@ -92,28 +105,30 @@ def within_one_word(a: Column, b: Column) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 3, min_words_near: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars_near: int = 12) -> DataFrame:
     """Lines that an earlier line, by doc_id and line number, already has.
 
-    A line of ``min_words`` or more goes if an earlier one equals it, and one
-    of ``min_words_near`` or more also if an earlier one is a single word's
-    insertion, deletion or replacement away. Shorter lines always stay.
-    Words are what single spaces separate.
+    A line goes if an earlier one equals it, however short it is, or if an
+    earlier one is a single word's insertion, deletion or replacement away and
+    the words that both have hold ``min_chars_near`` characters or more. Blank
+    lines always stay. Words are what single spaces separate; in scripts
+    written without spaces every character is one.
 
     Returns doc_id, line_no (from 0), edits (0 or 1), and
     earlier_doc_id and earlier_line_no, the earliest such line. Rows that
     repeat a doc_id don't count as earlier than each other.
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "lines")
-    n = F.size("words")
     line = [F.xxhash64("line").alias("hash_a"), F.xxhash64(F.lit(1), "line").alias("hash_b")]
     lines = _lines(docs)
-    halves = [F.when(n >= min_words_near, k).alias(f"half_{i}") for i, k in enumerate(_half_keys(F.col("words"), n))]
+    n = F.size("words")
+    halves = [F.when(n >= SHORT, k).alias(f"half_{i}") for i, k in enumerate(_half_keys(F.col("words"), n))]
+    is_short = ((n < SHORT) & (F.length("line") >= min_chars_near)).alias("is_short")
     (
-        lines.where(n >= min_words)
-        .select("place", *line, *halves)
+        lines.withColumn("words", _words("line"))
+        .select("place", *line, is_short, *halves)
         .groupBy("hash_a", "hash_b")
-        .agg(F.min("place").alias("first"), *(F.first(f"half_{i}").alias(f"half_{i}") for i in range(len(halves))))
+        .agg(F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("is_short", *(f"half_{i}" for i in range(len(halves))))))
         .write.parquet(f"{folder}/distinct")
     )
     distinct = spark.read.parquet(f"{folder}/distinct")
@@ -121,11 +136,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 3, min_words_near: int = 10
     # Only lines that share a half with another line can have a near copy.
     half = distinct.select("first", F.explode(F.array(*(f"half_{i}" for i in range(len(halves))))).alias("half")).where("half IS NOT NULL")
     shared = half.groupBy("half").count().where("count > 1").select("half")
-    near = half.join(shared, "half").select(F.col("first").alias("place")).distinct()
+    near = half.join(shared, "half").select("first").distinct().unionAll(distinct.where("is_short").select("first")).toDF("place")
     lines.select("place", "line").join(near, "place").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
 
-    keys = _neighbourhood(near)
+    keys = _neighbourhood(near, min_chars_near)
     earliest = keys.groupBy("key").agg(
         F.min("place").alias("low"),
         F.min(F.when(F.col("kind") == WHOLE, F.col("place"))).alias("low_whole"),
@@ -139,7 +154,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 3, min_words_near: int = 10
     verified = (
         pairs.join(near, "place")
         .join(near.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
-        .where(within_one_word(F.split("line", " "), F.split("earlier_line", " ")))
+        .where(within_one_word(_words("line"), _words("earlier_line")))
         .select("place", "earlier", F.lit(1).alias("edits"))
     )
     equal = (
