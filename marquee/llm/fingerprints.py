@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.hashing import StringHashes, window_minima
 
-GRAM, WINDOW = 32, 128
+# Short enough that a text of one sentence has several selected grams.
+GRAM, WINDOW = 8, 16
 MAX_RANGES, ROWS_PER_RANGE = 10_000, 2_000
 
-PRINT = pa.list_(pa.struct([("position", pa.int64()), ("hash", pa.int64())]))
-
 
 def winnow(text: bytes, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the selected grams of a text.
@@ -37,8 +36,16 @@ def winnow(text: bytes, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndar
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """The common part of two sets of hashes, from 0 to 1; two empty texts are alike."""
-    a, b = set(a.tolist()), set(b.tolist())
-    return len(a & b) / len(a | b) if a or b else 1.0
+    a, b = np.unique(a), np.unique(b)
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared / (len(a) + len(b) - shared) if len(a) or len(b) else 1.0
+
+
+def print_column(prints: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """Fingerprints as an Arrow column, without a Python object per gram."""
+    ends = np.cumsum([0, *(len(positions) for positions, _ in prints)]).astype(np.int32)
+    positions, hashes = (pa.array(np.concatenate(c)) for c in zip(*prints, strict=True))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([positions, hashes], ["position", "hash"]))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -87,17 +94,14 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     the next document).
     """
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), pa.string(), PRINT, PRINT, pa.float64(), pa.float64()]
-
-    def as_print(positions: np.ndarray, hashes: np.ndarray) -> list[dict]:
-        return [{"position": p, "hash": h} for p, h in zip(positions.tolist(), hashes.tolist(), strict=True)]
+    types = [pa.int64(), pa.int64(), pa.string(), None, None, pa.float64(), pa.float64()]  # None: a fingerprint
 
     def compared(doc_id: int, text: str, own: tuple, following: str, its: tuple) -> tuple:
         n = len(text) // 3
         edited = (text[: len(text) - n] + following[:n]).encode()
         new = winnow(edited)
         return (
-            doc_id, len(text), hashlib.sha256(edited).hexdigest(), as_print(*own), as_print(*new),
+            doc_id, len(text), hashlib.sha256(edited).hexdigest(), own, new,
             likeness(own[1], new[1]), likeness(own[1], its[1]),
         )
 
@@ -115,7 +119,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                     last = None if guest else (span, doc_id, text, own)
                 if done:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*done, strict=True), types, strict=True)], names
+                        [pa.array(c, t) if t else print_column(c) for c, t in zip(zip(*done, strict=True), types, strict=True)], names
                     )
 
     prints = "array<struct<position: long, hash: long>>"
