@@ -30,10 +30,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that an earlier document or line already has, exactly or but for one word.
 
-    A document goes when cutting leaves no line of three words or more.
+    A document goes when cutting leaves fewer than ten letters, in whatever script.
     """
     cut = lines.without_lines(docs, lines.repeated_lines(docs))
-    substance = F.exists(F.split("text", "\n"), lambda line: F.size(F.split(line, " ")) >= 3)
+    substance = F.col("text").rlike(r"(?:\p{L}\P{L}*+){10}")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.where((F.col("n_removed") == 0) | substance).withColumn("n_chars", n_chars.cast("long")).select(*docs.columns)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.conftest import words
+from tests.llm.conftest import SCHEMA, words
 
 
 def test_pipeline(spark, docs, rows, tmp_path):
@@ -18,6 +18,15 @@ def test_pipeline(spark, docs, rows, tmp_path):
     assert kept[0].text == rows[0][1]
 
 
+def test_text_without_spaces_outlives_a_shared_notice(spark):
+    # Made-up texts that share a notice of three words; the third has nothing else.
+    notice = "版权所有 请勿 转载"
+    texts = [f"{notice}\n图书馆从下个月开始对所有人开放", f"{notice}\n昨天晚上我们在河边看见了很多鸟", notice]
+    docs = spark.createDataFrame([(i, t, "zh", None, len(t)) for i, t in enumerate(texts)], SCHEMA)
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {0: texts[0], 1: texts[1].split("\n")[1]}
+
+
 def test_pipeline_on_no_documents(spark, no_docs, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
