@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from marquee.llm import (
     repeated_strings,
     sentence_pieces,
     sharding,
+    word_pieces,
 )
 
 
@@ -82,3 +86,21 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+@F.arrow_udf("string")
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    """SHA-256 of each list of ids, taken as little-endian 32-bit integers."""
+    values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def word_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as byte-pair tokens and decoded again, by count and digests."""
+    docs = _table(spark, sf_dir, "documents", "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
+    encoded = word_pieces.encode_texts(docs).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), _ids_sha256("token_ids").alias("ids_sha256")
+    )
+    return word_pieces.decode_tokens(encoded).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
