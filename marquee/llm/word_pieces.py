@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,11 +65,16 @@ class WordCodec:
         model = spec["model"]
         self.vocab, self.suffix = model["vocab"], model["end_of_word_suffix"]
         self.longest = max(map(len, self.vocab))
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
+        # Tokens by their text: those within a word, and those that end one.
+        self.inner = {t: t for t in self.vocab if not t.endswith(self.suffix)}
+        self.final = {t.removesuffix(self.suffix): t for t in self.vocab if t.endswith(self.suffix)}
+        self.pairs = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        self.ranks = {pair: rank for rank, pair in enumerate(self.pairs)}
+        self.merged = {a + b: rank for (a, b), rank in self.ranks.items()}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.strings = {i: s for s, i in (self.vocab | special).items()}
+        strings = {i: s for s, i in (self.vocab | special).items()}
+        self.strings = pa.array([strings.get(i) for i in range(max(strings) + 1)])
         self.special_ids = {s: np.array([i], "<u4").tobytes() for s, i in special.items()}
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -87,9 +93,12 @@ class WordCodec:
         self.chunks.update((c, b"".join(map(self.known.__getitem__, words))) for c, words in split.items())
         return [b"".join(map(self.chunks.__getitem__, c)) for c in chunks]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' strings, word ends included, joined by spaces."""
-        return " ".join(map(self.strings.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The strings of each list of tokens, word ends included, joined by spaces."""
+        tokens = self.strings.take(ids.flatten())
+        ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0))
+        offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), " ")
 
     def split(self, chunk: str) -> list[str]:
         """The words of a chunk, one symbol per byte of UTF-8."""
@@ -107,44 +116,55 @@ class WordCodec:
             del last[max(depth - 1, 0):]
             if type(node) is dict:
                 if depth:
-                    last.append(self.last_token(node[None], depth, "", last))
+                    last.append(self.last_token(node[None], depth, self.inner, last))
                 stack.extend((below, depth + 1) for key, below in node.items() if key is not None)
                 continue
             for end in range(len(last) + 1, len(node)):
-                last.append(self.last_token(node, end, "", last))
-            token = self.last_token(node, len(node), self.suffix, last)
+                last.append(self.last_token(node, end, self.inner, last))
+            token = self.last_token(node, len(node), self.final, last)
             ids, at = [self.vocab[token]], len(node) - len(token) + len(self.suffix)
             while at:
                 ids.append(self.vocab[last[at - 1]])
                 at -= len(last[at - 1])
             self.known[node] = array("I", reversed(ids)).tobytes()
 
-    def last_token(self, word: str, end: int, suffix: str, last: list[str]) -> str:
+    def last_token(self, word: str, end: int, tokens: dict[str, str], last: list[str]) -> str:
         """The last token of ``word[:end]``: the one that may follow the last token before it."""
+        meets = self.meets
         for start in range(max(end - self.longest, 0), end):
-            token = word[start:end] + suffix
-            if token in self.vocab:
+            if (part := word[start:end]) in tokens:
+                token = tokens[part]
                 if start == 0:
                     return token
                 pair = last[start - 1], token
-                if pair not in self.meets:
-                    self.meets[pair] = self.merge(*pair) == [*pair]
-                if self.meets[pair]:
+                if pair not in meets:
+                    meets[pair] = self.may_meet(*pair)
+                if meets[pair]:
                     return token
         raise ValueError(f"no token ends {word[:end]!r}")
 
-    def merge(self, left: str, right: str) -> list[str]:
-        """Both tokens' symbols after all merges."""
-        ended = right.endswith(self.suffix) and len(right) > len(self.suffix)
-        parts = list(left + (right[:-len(self.suffix)] if ended else right))
-        if ended:
-            parts[-1] += self.suffix
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def may_meet(self, left: str, right: str) -> bool:
+        """Whether both tokens stay apart when all symbols of both are merged in order of rank.
+
+        They do if no merge across their border comes before the merges that
+        use up the parts beside it. Of equal merges the leftmost comes first.
+        """
+        never = len(self.ranks)
+        return not any(
+            (rank := self.ranks.get((a, b), never)) < until_a and rank <= until_b
+            for a, until_a in self.parts(left, 1)
+            for b, until_b in self.parts(right, 0)
+        )
+
+    def parts(self, token: str, side: int) -> Iterator[tuple[str, int]]:
+        """A token and the parts it had at its left (0) or right (1) end, each with the merge that uses it up."""
+        until = len(self.ranks)
+        while True:
+            yield token, until
+            if token not in self.merged:
+                return
+            until = self.merged[token]
+            token = self.pairs[until][side]
 
 
 @lru_cache(maxsize=1)
@@ -192,8 +212,7 @@ def decode_tokens(encoded: DataFrame, model: str | None = None, ids: str = "toke
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(start, ROWS)
-                lists = rows.column(rows.schema.get_field_index(ids)).to_pylist()
-                texts = pa.array([None if i is None else codec(definition).decode(i) for i in lists], pa.string())
+                texts = codec(definition).decode(rows.column(rows.schema.get_field_index(ids)))
                 yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*rows.schema.names, "decoded"])
 
     return kept.mapInArrow(run, kept.withColumn("decoded", F.lit(None).cast("string")).schema)
