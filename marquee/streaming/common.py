@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,24 @@ def start_batches(
     return with_trigger(writer, trigger).start()
 
 
+@contextmanager
+def state_store(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state store that keeps timers; the session's own setting comes back after."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running service has written and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def start_files(
     stream: DataFrame, path: str, checkpoint: str, trigger: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -64,9 +83,11 @@ def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read every ``batch_id=<n>`` folder under ``path`` (empty when none)."""
-    return read_parts(spark, path, f"{schema}, batch_id bigint")
+def read_batches(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """Read every ``batch_id=<n>`` folder under ``path``, or one of them (empty when there is none)."""
+    if batch_id is None:
+        return read_parts(spark, path, f"{schema}, batch_id bigint")
+    return read_parts(spark, f"{path}/batch_id={batch_id}", schema).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
