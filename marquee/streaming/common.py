@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marquee.functions.time import truncate_seconds
+from marquee.operators.batches import batch_distinct
 from marquee.sources.tables import MESSAGE_SCHEMA
 
 # Trigger value that processes what is available now, in several batches, then stops.
@@ -95,33 +95,74 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def with_hour(df: DataFrame, batch_seconds: int, arrival: str = "arrival") -> DataFrame:
-    """Add ``hour``: the hour, counted from the epoch, in which the row's arrival batch starts."""
-    start = truncate_seconds(F.col(arrival), batch_seconds)
-    return df.withColumn("hour", F.floor(F.unix_seconds(start) / 3600).cast("bigint"))
+class BatchLog:
+    """The micro-batches that a service has completed, each with the arrival times it covers.
 
+    A batch's outputs are written under its id, and its entry here last.
+    Readers go by the entries (:func:`read_completed`), so all outputs of a
+    batch appear together, and those of a batch that failed halfway not at all.
+    """
 
-def write_hours(df: DataFrame, path: str, *parts: str) -> None:
-    """Write rows by ``hour`` (and ``parts``), replacing the hours they hold and no others.
+    SCHEMA = "first bigint, last bigint"  # microseconds since the epoch
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out = spark, out
+        entries = read_batches(spark, f"{out}/completed", self.SCHEMA).collect()
+        self.spans = {r["batch_id"]: (r["first"], r["last"]) for r in entries}
+
+    def before(self, batch_id: int) -> int:
+        """The last completed batch before this one; -1 if there is none."""
+        return max((b for b in self.spans if b < batch_id), default=-1)
+
+    def covering(self, batch_id: int, first: int, end: int) -> list[int]:
+        """The completed batches before this one with messages from ``first`` until before ``end``."""
+        return [b for b, (start, last) in self.spans.items() if b < batch_id and start < end and last >= first]
+
+    def first_copies(self, df: DataFrame, batch_id: int, batch_seconds: int) -> DataFrame:
+        """This micro-batch's messages, without copies that it or an earlier one read in the same arrival batch.
+
+        Only micro-batches that cover the same time can hold copies, so no
+        other is looked at; and of those, digests are read, not messages.
+        """
+        names, micros = ["batch_start", "copy_a", "copy_b"], batch_seconds * 1_000_000
+        span = df.agg(F.min(F.unix_micros("arrival")), F.max(F.unix_micros("arrival"))).first()
+        first, last = (time // micros * micros for time in span)
+        fresh = batch_distinct(df, batch_seconds).withColumns({
+            "copy_a": F.xxhash64("topic", "key", "value", F.col("key").isNull()),
+            "copy_b": F.xxhash64("value", F.col("value").isNull(), "key", "topic"),
+        })
+        for earlier in self.covering(batch_id, first, last + micros):
+            seen = read_batches(self.spark, f"{self.out}/copies", "batch_start timestamp, copy_a bigint, copy_b bigint", earlier)
+            fresh = fresh.join(seen.select(names), names, "left_anti")
+        write_batch(fresh.select(names), f"{self.out}/copies", batch_id)
+        return fresh.drop("copy_a", "copy_b")
+
+    def complete(self, df: DataFrame, batch_id: int) -> None:
+        """Enter a batch whose outputs are all written."""
+        span = df.agg(F.min(F.unix_micros("arrival")).alias("first"), F.max(F.unix_micros("arrival")).alias("last"))
+        write_batch(span, f"{self.out}/completed", batch_id)
+        self.spans[batch_id] = tuple(span.first())
+
+
+def start_logged(
+    messages: DataFrame, out: str, checkpoint: str, trigger: str | None, work: Callable[[DataFrame, int, BatchLog], None]
+) -> StreamingQuery:
+    """Run ``work(messages, batch_id, log)`` for every micro-batch that holds messages, then enter it in the log."""
+    log = BatchLog(messages.sparkSession, out)
 
-    Rows are gathered by hour first, so an hour makes few files; adaptive
-    execution splits large hours and joins small ones.
-    """
-    writer = df.hint("rebalance", F.col("hour")).write.partitionBy("hour", *parts).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    def handle(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            if not df.isEmpty():
+                work(df, batch_id, log)
+                log.complete(df, batch_id)
+        finally:
+            df.unpersist()
 
+    return start_batches(messages, handle, checkpoint, trigger)
 
-def keep_messages(df: DataFrame, path: str, batch_id: int, batch_seconds: int) -> DataFrame:
-    """Keep a micro-batch's messages by hour; return all messages kept so far for the hours it touches.
 
-    Results computed from whole hours don't depend on where one micro-batch
-    ends and the next begins, nor on the order in which messages are read,
-    and a batch lists the folders of its own hours only.
-    """
-    spark, schema = df.sparkSession, f"{MESSAGE_SCHEMA}, hour bigint, batch_id bigint"
-    rows = with_hour(df, batch_seconds).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
-    if not hours:
-        return spark.createDataFrame([], schema)
-    write_hours(rows, path, "batch_id")
-    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/hour={h}" for h in hours))
+def read_completed(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """An output's rows of all completed batches, with their ``batch_id``."""
+    last = read_batches(spark, f"{out}/completed", BatchLog.SCHEMA).agg(F.max("batch_id")).first()[0]
+    return read_batches(spark, f"{out}/{name}", schema).where(F.col("batch_id") <= F.lit(-1 if last is None else last))

@@ -12,14 +12,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.batches import batch_distinct, with_batch
 from marquee.operators.ingest import decode_rating_events, message_quarantine
 from marquee.operators.requests import rating_body_line, request_id, user_path
 from marquee.operators.sinks import deliver
-from marquee.streaming.common import QUARANTINE_SCHEMA, keep_messages, read_batches, start_batches, write_batch
+from marquee.streaming.common import (
+    QUARANTINE_SCHEMA,
+    BatchLog,
+    read_batches,
+    read_completed,
+    start_logged,
+    write_batch,
+)
 
 OUTBOX_SCHEMA = (
     "partition int, offset bigint, batch_start timestamp, request_id string, user_id bigint, path string, body string"
@@ -38,12 +43,8 @@ def start_rating_forwarder(
     each batch's requests to ``sender`` (one call per partition, on the
     executors). Delivery is at least once; ``request_id`` is stable."""
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        kept = keep_messages(df, f"{out}/messages", batch_id, batch_seconds).persist()
-        fresh = batch_distinct(kept.where(F.col("batch_id") == batch_id), batch_seconds)
-        earlier = with_batch(kept.where(F.col("batch_id") < batch_id), batch_seconds)
-        same = [fresh[c].eqNullSafe(earlier[c]) for c in ("batch_start", "topic", "key", "value")]
-        decoded = decode_rating_events(fresh.join(earlier, same, "left_anti")).persist()
+    def work(df: DataFrame, batch_id: int, log: BatchLog) -> None:
+        decoded = decode_rating_events(log.first_copies(df, batch_id, batch_seconds)).persist()
         try:
             requests = decoded.where("valid").select(
                 "partition",
@@ -58,17 +59,15 @@ def start_rating_forwarder(
             write_batch(message_quarantine(decoded, "undecodable"), f"{out}/quarantine", batch_id)
         finally:
             decoded.unpersist()
-            kept.unpersist()
         if sender is not None:
-            written = df.sparkSession.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox/batch_id={batch_id}")
-            deliver(written, sender)
+            deliver(read_batches(df.sparkSession, f"{out}/outbox", OUTBOX_SCHEMA, batch_id), sender)
 
-    return start_batches(messages, handle, checkpoint, trigger)
+    return start_logged(messages, out, checkpoint, trigger, work)
 
 
 def read_outbox(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/outbox", OUTBOX_SCHEMA).drop("batch_id")
+    return read_completed(spark, out, "outbox", OUTBOX_SCHEMA).drop("batch_id")
 
 
 def read_forward_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+    return read_completed(spark, out, "quarantine", QUARANTINE_SCHEMA).drop("batch_id")

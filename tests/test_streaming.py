@@ -7,10 +7,12 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marquee.sources.topics import read_topic_stream
-from marquee.streaming import audience, forward, words
+from marquee.streaming import audience, changes, forward, words
 from marquee.streaming.common import AVAILABLE_NOW
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -176,3 +178,75 @@ def test_sliding_word_count_stream_matches_panes(spark):
     a = {r["window_end"]: r["n"] for r in got.where("word = 'a'").collect()}
     assert a[T0 + dt.timedelta(seconds=600)] == 1 and a[T0 + dt.timedelta(seconds=602)] == 1
     assert len(a) == 300 + 300
+
+
+def test_view_streams_decode_each_message_once(spark, monkeypatch):
+    """Four micro-batches of one hour, with copies of one message in three of them."""
+    decoded = []
+
+    def counting(messages):
+        decoded.append(messages.count())
+        return decode_views(messages)
+
+    decode_views = audience.decode_views
+    monkeypatch.setattr(audience, "decode_views", counting)
+    files = [[(0, 0, 1, 10), (0, 0, 2, 10)], [(0, 0, 1, 10), (1, 0, 1, 10)], [(0, 0, 1, 10)], [(2, 0, 3, 10)]]
+    seg = segments(spark)
+    out = run_twice(spark, lambda s, o, c: audience.start_view_counts(s, seg, o, c, AVAILABLE_NOW), files[:2], files[2:])
+    assert decoded == [2, 1, 0, 1]
+    got = {(r["cluster_id"], r["item_id"]): r["views"] for r in audience.read_cumulative_views(spark, out).collect()}
+    assert got == {(0, 10): 3, (1, 10): 1}
+
+
+def test_outputs_of_a_failed_batch_stay_hidden(spark, monkeypatch):
+    """The second micro-batch fails after its counts are written; a restart writes it again."""
+    base, seg = tempfile.mkdtemp(prefix="marquee-stream-"), segments(spark)
+    view_files(spark, f"{base}/src", [[(0, 0, 1, 10)]])
+
+    def run():
+        stream = read_topic_stream(spark, "itemViews", path=f"{base}/src", max_files_per_trigger=1)
+        audience.start_view_counts(stream, seg, f"{base}/out", f"{base}/ck", AVAILABLE_NOW).awaitTermination()
+
+    def views():
+        counts = audience.read_cumulative_views(spark, f"{base}/out").collect()
+        return sum(r["views"] for r in counts), audience.read_presence_marks(spark, f"{base}/out").count()
+
+    def failing(*_):
+        raise RuntimeError("made up for the test")
+
+    run()
+    view_files(spark, f"{base}/src", [[(5, 0, 1, 10), (6, 0, 2, 10)]], 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(audience, "presence_marks", failing)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert os.path.isdir(f"{base}/out/counts/batch_id=1") and views() == (1, 1)
+    run()
+    assert views() == (3, 3)
+
+
+def test_presences_run_out_while_no_view_arrives(spark):
+    base, seg = tempfile.mkdtemp(prefix="marquee-changes-"), segments(spark)
+    src, ticks, out = f"{base}/src", f"{base}/ticks", f"{base}/out"
+    spark.createDataFrame([], "arrival timestamp").write.parquet(ticks)
+
+    def run(views=(), tick=None):
+        view_files(spark, src, [views] if views else [], run.offset)
+        run.offset += len(views)
+        if tick is not None:
+            spark.createDataFrame([(T0 + dt.timedelta(seconds=tick),)], "arrival timestamp").write.mode("append").parquet(ticks)
+        stream = read_topic_stream(spark, "itemViews", path=src, max_files_per_trigger=1)
+        clock = spark.readStream.schema("arrival timestamp").parquet(ticks)
+        changes.start_audience_changes(stream, seg, out, f"{base}/ck", AVAILABLE_NOW, clock).awaitTermination()
+        rows = changes.read_audience_changes(spark, out).orderBy("cluster_id", "changed_at").collect()
+        return [(r["cluster_id"], int((r["changed_at"] - T0).total_seconds()), r["viewers"]) for r in rows]
+
+    run.offset = 0
+    # Users 1 and 2 share a segment; 99 has none and only moves the clock.
+    assert run([(0, 0, 1, 10), (600, 0, 2, 10), (1200, 0, 1, 10), (1300, 0, 99, 10)]) == [(0, 0, 1), (0, 600, 2)]
+    assert run(tick=4300) == [(0, 0, 1), (0, 600, 2), (0, 4200, 1)]
+    first = [(0, 0, 1), (0, 600, 2), (0, 4200, 1), (0, 4800, 0)]
+    assert run([(5000, 0, 3, 10)]) == first
+    assert run(tick=9000) == [*first, (1, 5000, 1), (1, 8600, 0)]
+    end = T0.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=5000)
+    assert [tuple(r) for r in changes.read_audience_at(spark, out, end).collect()] == [(1, 10, 1)]
