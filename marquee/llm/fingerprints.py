@@ -41,11 +41,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(a) + len(b) - shared) if len(a) or len(b) else 1.0
 
 
-def print_column(prints: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
-    """Fingerprints as an Arrow column, without a Python object per gram."""
-    ends = np.cumsum([0, *(len(positions) for positions, _ in prints)]).astype(np.int32)
-    positions, hashes = (pa.array(np.concatenate(c)) for c in zip(*prints, strict=True))
-    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([positions, hashes], ["position", "hash"]))
+def as_text(hashes: np.ndarray) -> str:
+    """Hashes as text: 16 hexadecimal digits each, in order of position."""
+    return hashes.astype(">i8").tobytes().hex()
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -89,20 +87,25 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     of their text.
 
     Returns doc_id, n_chars, edited_sha256, fingerprint and
-    edited_fingerprint (positions in UTF-8 bytes, and hashes), near_edited and
-    near_next (likeness of the fingerprint to that of the edited text and of
-    the next document).
+    edited_fingerprint (:func:`as_text`), near_edited and near_next (likeness
+    of the fingerprint to that of the edited text and of the next document),
+    positions and edited_positions (where the grams begin, in UTF-8 bytes).
     """
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), pa.string(), None, None, pa.float64(), pa.float64()]  # None: a fingerprint
+    schema = (
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
+        " near_edited double, near_next double, positions array<long>, edited_positions array<long>"
+    )
+    names = [column.split()[0] for column in schema.split(", ")]
+    places = pa.list_(pa.int64())
+    types = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), places, places]
 
     def compared(doc_id: int, text: str, own: tuple, following: str, its: tuple) -> tuple:
         n = len(text) // 3
         edited = (text[: len(text) - n] + following[:n]).encode()
         new = winnow(edited)
         return (
-            doc_id, len(text), hashlib.sha256(edited).hexdigest(), own, new,
-            likeness(own[1], new[1]), likeness(own[1], its[1]),
+            doc_id, len(text), hashlib.sha256(edited).hexdigest(), as_text(own[1]), as_text(new[1]),
+            likeness(own[1], new[1]), likeness(own[1], its[1]), own[0], new[0],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +122,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                     last = None if guest else (span, doc_id, text, own)
                 if done:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) if t else print_column(c) for c, t in zip(zip(*done, strict=True), types, strict=True)], names
+                        [pa.array(c, t) for c, t in zip(zip(*done, strict=True), types, strict=True)], names
                     )
 
-    prints = "array<struct<position: long, hash: long>>"
-    return with_next(docs.select("doc_id", "text")).drop("order").mapInArrow(
-        run,
-        f"doc_id long, n_chars long, edited_sha256 string, fingerprint {prints}, edited_fingerprint {prints},"
-        " near_edited double, near_next double",
-    )
+    return with_next(docs.select("doc_id", "text")).drop("order").mapInArrow(run, schema)

@@ -35,6 +35,8 @@ address article aside blockquote body caption center dd details dialog div dl dt
 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 CONTENT = frozenset(["article", "main"])
+# A form that holds one of these is wrapped around the page.
+PAGE_PARTS = CONTENT | {"aside", "footer", "h1", "header", "nav"}
 
 # Words in class, id and role that name parts around the article.
 AROUND = re.compile(
@@ -54,7 +56,7 @@ TOKEN = re.compile(
 WORD = re.compile(r"[^\W\d_]+")
 
 SHORT, LONG = 70, 200
-LINKED, FEW_STOPS, MANY_STOPS = 0.3, 0.1, 0.2
+LINKED, ALL_LINKS, FEW_STOPS, MANY_STOPS = 0.3, 0.8, 0.1, 0.2
 
 
 @dataclass
@@ -70,12 +72,13 @@ class Block:
     def judge(self) -> bool | None:
         """First pass: True for article text, False for boilerplate, None if ambiguous."""
         n = len(self.text)
-        if self.linked > LINKED * n or "©" in self.text:
+        words = WORD.findall(self.text.lower())
+        stops = sum(map(STOP_WORDS.__contains__, words)) / max(1, len(words))
+        # Sentences may hold links and copyright signs; lists of links and imprints have few stop words.
+        if self.linked > ALL_LINKS * n or stops < MANY_STOPS and (self.linked > LINKED * n or "©" in self.text):
             return False
         if n < SHORT:
             return None
-        words = WORD.findall(self.text.lower())
-        stops = sum(map(STOP_WORDS.__contains__, words)) / max(1, len(words))
         if stops >= MANY_STOPS or n >= LONG and stops >= FEW_STOPS:
             return True
         return None
@@ -85,7 +88,7 @@ def _blocks(page: str) -> list[Block]:
     """Cut a page into blocks, leaving out the elements around the article."""
     blocks, block = [], Block(False, 0)
     content = links = depth = around = 0
-    closing, unclosed, at = "", set(), 0
+    closing, unclosed, forms, at = "", set(), set(), 0
 
     def add(text: str) -> None:
         if text:
@@ -106,6 +109,8 @@ def _blocks(page: str) -> list[Block]:
             add(" ")
         if name in CONTENT:
             content = max(0, content + (1 if opens else -1))
+        if closing == "form" and opens and name in PAGE_PARTS:
+            closing = ""  # what it encloses is judged like the rest
         if closing:
             if name == closing:
                 depth += 1 if opens else -1
@@ -121,20 +126,19 @@ def _blocks(page: str) -> list[Block]:
             ):
                 closing, depth, around = name, 1, around + 1
                 unclosed.add(around)
+                if name == "form":
+                    forms.add(around)
         if name in BLOCK or not closing and block.around or closing and not block.around:
             blocks.append(block)
             block = Block(content > 0, around if closing else 0)
             links = links if name == "a" else 0
     add(page[at:])
     blocks.append(block)
-    found = []
     for block in blocks:
-        # An element that never ends doesn't take the rest of the page with it.
-        if not block.around or block.around in unclosed:
-            block.text = " ".join(html.unescape("".join(block.parts)).split())
-            if block.text:
-                found.append(block)
-    return found
+        block.text = " ".join(html.unescape("".join(block.parts)).split())
+    blocks = [b for b in blocks if b.text]
+    # An element that never ends doesn't take the rest of the page with it, nor does a form that holds all of it.
+    return [b for b in blocks if not b.around or b.around in unclosed] or [b for b in blocks if b.around in forms]
 
 
 def main_text(page: str | None) -> str:
