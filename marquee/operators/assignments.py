@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ def current_assignments(writes: DataFrame) -> DataFrame:
     )
 
 
+def keep_segment_numbers(members: DataFrame, current: DataFrame, k: int) -> DataFrame:
+    """Renumber ``k`` new segments from 0 so that as many users as possible keep their old number.
+
+    ``members`` has the new ``user_id, cluster_id``, ``current`` the old ones.
+    Numbers from ``k`` on match no segment. All orders of the new segments are
+    tried on a table of k x k overlaps, so ``k`` must be small. Of equally good
+    orders the first counts. Returns ``user_id, cluster_id, old_cluster_id``.
+    """
+    old = current.select("user_id", F.col("cluster_id").alias("old_cluster_id"))
+    both = members.join(old, "user_id", "left")
+    overlaps = both.where(F.col("old_cluster_id").between(0, k - 1)).groupBy("cluster_id", "old_cluster_id").count()
+    shared = {(r["cluster_id"], r["old_cluster_id"]): r["count"] for r in overlaps.collect()}
+    order = max(permutations(range(k)), key=lambda order: sum(shared.get(pair, 0) for pair in enumerate(order)))
+    numbers = F.array(*map(F.lit, order))
+    return both.select("user_id", numbers[F.col("cluster_id")].alias("cluster_id"), "old_cluster_id")
+
+
 def roster_assignments(members: DataFrame, current: DataFrame) -> DataFrame:
     """Every member with their current segment, null when they have none."""
     return members.select("user_id").join(current.select("user_id", "cluster_id"), "user_id", "left")

@@ -18,6 +18,7 @@ from marquee.operators.ingest import decode_rating_events
 from marquee.operators.sinks import deliver, write_table
 from marquee.session import assignment_table, job_folder
 from marquee.sources.tables import read_table
+from marquee.sources.versions import publish_version
 
 # The default moment at which presence is read.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 8, 20, 0, 0, tzinfo=dt.timezone.utc)
@@ -36,12 +37,12 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
 def assignment_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each user's current segment from the write log, the last write winning.
 
-    The result replaces the assignment table at ``out`` (by default the
-    cluster's current assignment table). The returned rows are computed
+    The result becomes the next version of the assignment table at ``out``
+    (by default the cluster's own). The returned rows are computed
     from the log, so a later write to the table does not change them.
     """
     current = _current(spark, root)
-    write_table(current, out or assignment_table(spark))
+    publish_version(current, out or assignment_table(spark))
     return current
 
 

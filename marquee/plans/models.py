@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import clustering as km
+from marquee.operators.assignments import current_assignments, keep_segment_numbers
 from marquee.operators.factors import factor_statistics as factor_stats
 from marquee.operators.factors import dimension_statistics, dot, fit_factors, fitted_values
 from marquee.operators.recommendations import best_products
 from marquee.plans import segmentation as seg
-from marquee.plans.ingestion import ratings, ratings_from_files, vectors
+from marquee.plans.ingestion import ratings, ratings_from_files, ratings_refresh, vectors
 from marquee.operators.ingest import valid_ratings
 from marquee.operators.sinks import write_table
 from marquee.session import assignment_table, job_folder
 from marquee.sources.tables import read_table
+from marquee.sources.versions import publish_version
 
 # Settings of the vector-file clustering.
 VECTOR_K = 2
@@ -67,9 +69,8 @@ def factor_statistics_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, root: str, assignment_out: str | None = None) -> DataFrame:
-    """Six taste segments of the users, published as the assignment table at
-    ``assignment_out`` (by default the cluster's current assignment table,
-    replacing older versions).
+    """Six taste segments of the users, published as the next version of the
+    assignment table at ``assignment_out`` (by default the cluster's own).
 
     The segments are written once to a folder of this run, which is what
     is returned, and copied from there to the assignment table, so the fit
@@ -79,10 +80,27 @@ def user_segments(spark: SparkSession, root: str, assignment_out: str | None = N
     run_copy = job_folder(spark, "user_segments")
     write_table(members, run_copy)
     members = spark.read.parquet(run_copy)
-    write_table(members, assignment_out or assignment_table(spark))
+    publish_version(members, assignment_out or assignment_table(spark))
     return members
 
 
+def segment_refit(spark: SparkSession, root: str, assignment_out: str | None = None) -> DataFrame:
+    """Taste segments fitted again on the refreshed ratings, each keeping the number that most of its users had.
+
+    Published as the next version of the assignment table, like
+    :func:`user_segments`. Returns ``user_id, cluster_id, old_cluster_id``.
+    """
+    members = seg.segment_users(ratings_refresh(spark, root)).members
+    current = current_assignments(read_table(spark, root, "segment_writes"))
+    run_copy = job_folder(spark, "segment_refit")
+    write_table(members, f"{run_copy}/fitted")
+    refitted = keep_segment_numbers(spark.read.parquet(f"{run_copy}/fitted"), current, seg.USER_SEGMENTS)
+    write_table(refitted, f"{run_copy}/numbered")
+    refitted = spark.read.parquet(f"{run_copy}/numbered")
+    publish_version(refitted.select("user_id", "cluster_id"), assignment_out or assignment_table(spark))
+    return refitted
+
+
 def item_segments(spark: SparkSession, root: str) -> DataFrame:
     """Five segments of the movies from their factors, numbered by smallest member."""
     return seg.segment_items(ratings(spark, root)).members

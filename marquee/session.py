@@ -49,5 +49,5 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def assignment_table(spark: SparkSession) -> str:
-    """The current assignment table, one per cluster, replaced on each write."""
-    return f"{checkpoint_root(spark)}/assignments/current"
+    """The assignment table, one per cluster; read it with ``sources.versions.read_version``."""
+    return f"{checkpoint_root(spark)}/assignments/versions"
