@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = "^-?[0-9]+\\z"
 # Optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
+# The same, but digits on one side of the point are enough.
+LOOSE_DECIMAL_PATTERN = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+
+# JSON text, cut without reading it into a value: a string, and what brackets hold down to 16 levels.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = _WITHIN = rf'[^"\[\]{{}}]++|{_STRING}'
+for _ in range(16):
+    _WITHIN = rf'{_FLAT}|[\[{{](?:{_WITHIN})*+[\]}}]'
+_VALUE = rf'(?:{_STRING}|[^",\[\]{{}}\s]++|[\[{{](?:{_WITHIN})*+[\]}}])'
 
 _NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -56,6 +65,12 @@ def json_field_integer(v: Column, field: str) -> Column:
     return F.when(json_field_is_number(v, field), integer)
 
 
+def json_field_as_written(value: Column, field: str) -> Column:
+    """The text of a top-level field of a valid JSON object, just as it stands there; '' where it isn't found."""
+    member = rf'{_STRING}\s*:\s*{_VALUE}\s*,\s*'
+    return F.regexp_extract(value, rf'^\s*\{{\s*(?:{member})*?"{field}"\s*:\s*({_VALUE})', 1)
+
+
 def json_field_text(v: Column, field: str) -> Column:
     """A JSON field as text: a string's content, else the value's JSON text."""
     sub = F.variant_get(v, f"$.{field}", "variant")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import (
-    DECIMAL_PATTERN,
+    LOOSE_DECIMAL_PATTERN,
     finite,
+    json_field_as_written,
     json_field_integer,
     json_field_is_number,
     json_field_text,
@@ -116,11 +117,11 @@ def parse_vector_lines(lines: DataFrame, dims: int = 16) -> DataFrame:
 
     Trailing spaces are removed, then the line is split on each U+0020, so a
     leading space, a double space or a tab makes the line invalid. Every
-    token must be a finite decimal number. Adds ``features`` (array<double>,
+    token must be a finite decimal number; ``5.`` and ``.5`` are. Adds ``features`` (array<double>,
     null when rejected) and ``valid``.
     """
     tokens = F.split(F.rtrim(F.col("value")), " ", -1)
-    numbers = F.transform(tokens, lambda t: F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
+    numbers = F.transform(tokens, lambda t: F.when(t.rlike(LOOSE_DECIMAL_PATTERN), t.try_cast("double")))
     staged = with_computed(lines, "_n", F.when(F.size(tokens) == F.lit(dims), numbers))
     ok = F.forall(F.col("_n"), lambda x: x.isNotNull() & finite(x))
     return (
@@ -216,11 +217,9 @@ def decode_rating_events(messages: DataFrame) -> DataFrame:
     """
     v = F.col("_v")
     ts = json_field_text(v, "timestamp")
-    # Numbers keep their text as written; the VARIANT form would re-render them.
-    raw_number = F.regexp_extract(
-        F.col("value"), '"timestamp"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1
-    )
-    ts = F.when(json_field_is_number(v, "timestamp") & (raw_number != ""), raw_number).otherwise(ts)
+    # All but strings keep their text as written; the VARIANT form would render them anew.
+    written = json_field_as_written(F.col("value"), "timestamp")
+    ts = F.when(ts.isNotNull() & (written != "") & ~written.startswith('"'), written).otherwise(ts)
     user = json_field_integer(v, "user")
     item = json_field_integer(v, "item")
     rating = F.when(json_field_is_number(v, "rating"), F.try_variant_get(v, "$.rating", "double"))

@@ -3,7 +3,7 @@ vector_tokens AS (
 ),
 vector_numbers AS (
   SELECT line_id, toks,
-         list_transform(toks, lambda t: CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         list_transform(toks, lambda t: CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                                         THEN TRY_CAST(t AS DOUBLE) END) AS nums
   FROM vector_tokens
 ),

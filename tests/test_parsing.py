@@ -197,3 +197,24 @@ def test_long_fractions_are_cut_not_rounded(spark):
     value = '{"timestamp":1, "item":2.99999999999999999999, "user":-2.99999999999999999999}'
     row = ingest.decode_views(messages(spark, [value])).first()
     assert (row["item_id"], row["user_id"]) == (2, -2)
+
+
+@pytest.mark.parametrize("timestamp, text", [
+    ('{"sec": 12, "a":1.50}', '{"sec": 12, "a":1.50}'),
+    ("[1, 2]", "[1, 2]"),
+    ("12.50", "12.50"),
+    ("1e3", "1e3"),
+    ('"a, \\"b\\""', 'a, "b"'),
+])
+def test_timestamps_stay_as_written(spark, timestamp, text):
+    """Also behind made-up fields that hold a timestamp, brackets or quotes of their own."""
+    first = '{"x" : {"timestamp":7, "s":"}\\"]"}, "timestamp2":[[1],{}] ,"timestamp" : '
+    value = first + timestamp + ',"user":1,"item":2,"rating":4, "context":"' + "long " * 5000 + '"}'
+    row = ingest.decode_rating_events(spark.createDataFrame([(value,)], "value string")).first()
+    assert row["valid"] and row["ts_raw"] == text
+
+
+def test_vector_numbers_with_a_point_at_either_end(spark):
+    lines = spark.createDataFrame([("5. .5 -1.5e3",), ("+.5E1 5.e1 7",), (". 1 2",), ("e1 1 2",), ("1.2.3 1 2",)], "value string")
+    got = [r["features"] for r in ingest.parse_vector_lines(lines.coalesce(1), dims=3).collect()]
+    assert got == [[5.0, 0.5, -1500.0], [5.0, 50.0, 7.0], None, None, None]
