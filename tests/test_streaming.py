@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -250,3 +251,37 @@ def test_presences_run_out_while_no_view_arrives(spark):
     assert run(tick=9000) == [*first, (1, 5000, 1), (1, 8600, 0)]
     end = T0.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=5000)
     assert [tuple(r) for r in changes.read_audience_at(spark, out, end).collect()] == [(1, 10, 1)]
+
+
+def test_trending_words_are_shown_once_a_window_ends(spark):
+    """Made-up lines, read in two runs; the clock then ends the last windows."""
+    base = tempfile.mkdtemp(prefix="marquee-trending-")
+    src, ticks, out = f"{base}/src", f"{base}/ticks", f"{base}/out"
+    spark.createDataFrame([], "arrival timestamp").write.parquet(ticks)
+    lines = [(0, "b a"), (1, "a é"), (3, "c b"), (7, "b"), (9, "")]
+
+    def run(rows=(), tick=None):
+        if rows:
+            made = [("words", 0, s, None, text, T0 + dt.timedelta(seconds=s)) for s, text in rows]
+            spark.createDataFrame(made, MESSAGE).coalesce(1).write.mode("append").parquet(src)
+        if tick is not None:
+            spark.createDataFrame([(T0 + dt.timedelta(seconds=tick),)], "arrival timestamp").write.mode("append").parquet(ticks)
+        clock = spark.readStream.schema("arrival timestamp").parquet(ticks)
+        stream = read_topic_stream(spark, "words", path=src, max_files_per_trigger=1)
+        words.start_trending_words(
+            stream, out, f"{base}/ck", AVAILABLE_NOW, clock, top=2, window_seconds=6, slide_seconds=2
+        ).awaitTermination()
+        shown = words.read_trending_words(spark, out).collect()
+        return sorted((int((r["window_end"] - T0).total_seconds()), r["word_rank"], r["word"], r["n"]) for r in shown)
+
+    def expected(until):
+        found = []
+        for end in range(2, until + 1, 2):
+            counts = Counter(w for s, text in lines if end - 6 <= s < end for w in text.split(" "))
+            best = sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:2]
+            found += [(end, rank, word, n) for rank, (word, n) in enumerate(best, 1)]
+        return found
+
+    assert run(lines[:3]) == expected(2)
+    assert run(lines[3:]) == expected(8)
+    assert run(tick=60) == expected(60)
