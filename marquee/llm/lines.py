@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import keeps_columns
 from marquee.session import job_folder
 
 LINES_PER_TEXT = 1 << 31
@@ -175,6 +176,7 @@ def repeated_lines(docs: DataFrame, min_chars_near: int = 12) -> DataFrame:
     return found.select(*parts("place"), "edits", *parts("earlier", "earlier_"))
 
 
+@keeps_columns("removed")
 def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Take the lines (doc_id, line_no) out of the texts; adds ``n_removed``, the lines taken out."""
     removed = lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))

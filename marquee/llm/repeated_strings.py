@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import keeps_columns
 from marquee.llm.hashing import StringHashes, text_slices, window_minima
 from marquee.session import job_folder
 
@@ -203,6 +204,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return spans
 
 
+@keeps_columns("text_key", "starts", "ends")
 def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts anywhere else.
 

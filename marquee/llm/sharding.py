@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import keeps_columns
 from marquee.session import job_folder
 
 STEP_BITS = 8
@@ -91,6 +92,7 @@ def splitters(sizes: DataFrame, n_shards: int, tolerance: float) -> list[tuple[i
     return [(inside[i].part, inside[i].edge) if i in inside else (s.edge, None) for i, s in enumerate(splits)]
 
 
+@keeps_columns("text_key", "lane", "lane_start")
 def assign_shards(docs: DataFrame, n_shards: int = 24, tolerance: float = 0.02) -> DataFrame:
     """Put every document into one of ``n_shards`` shards of near-equal bytes.
 
@@ -101,7 +103,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 24, tolerance: float = 0.02)
     to the columns of ``docs`` (columns of these names are replaced).
     """
     spark = docs.sparkSession
-    keyed = docs.drop("size", "text_crc32", "text_key", "shard", "slot", "lane", "lane_start").select(
+    keyed = docs.drop("size", "text_crc32", "shard", "slot").select(
         "*",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))).alias("text_crc32"),
