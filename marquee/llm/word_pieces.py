@@ -30,7 +30,7 @@ REMEMBERED = 400_000
 ROWS = 512
 
 # Runs without any of Unicode's White_Space characters, at which words always end.
-CHUNK = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
+CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 def default_model() -> str:
     """The merge table in the folder that TOKENIZER_DIR names."""
