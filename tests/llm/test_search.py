@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import contamination, lines, near_duplicates, repeated_strings
 from marquee.llm.components import connected_components
+from tests.llm.conftest import edits, linked_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -99,6 +100,15 @@ def test_near_duplicates_among_many_similar_texts(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(200)}
 
 
+def test_near_duplicates_among_many_edits_of_one_text(spark, monkeypatch):
+    # Most pairs of these made-up texts are just too different to be linked, yet share buckets.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1 << 17)
+    texts = edits(1500, changed=12)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, width=2).collect()}
+    assert found == dict(enumerate(linked_texts(texts, width=2)))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
