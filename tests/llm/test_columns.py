@@ -11,7 +11,7 @@ from marquee.llm import lines, repeated_strings, sharding
 @pytest.mark.parametrize("operator, names, added", [
     (sharding.assign_shards, ["text_key", "lane", "lane_start"], ["size", "text_crc32", "shard", "slot"]),
     (repeated_strings.remove_repeated_strings, ["text_key", "starts", "ends"], ["n_bytes", "n_removed", "n_spans", "kept"]),
-    (lambda docs: lines.without_lines(docs, lines.repeated_lines(docs)), ["removed"], ["n_removed"]),
+    (lambda docs: lines.without_lines(docs, lines.repeated_lines(docs)), ["removed", "parts"], ["n_removed"]),
 ])
 def test_clashing_names(spark, operator, names, added):
     """Made-up columns with the names that the operators use inside."""

@@ -27,6 +27,15 @@ def test_text_without_spaces_outlives_a_shared_notice(spark):
     assert left == {0: texts[0], 1: texts[1].split("\n")[1]}
 
 
+def test_lines_are_cut_from_the_right_one_of_two_texts_with_one_id(spark):
+    # Made-up texts: the last two rows have the same doc_id, and only the first of them repeats lines.
+    first = "the first line\nwhat stands second\nsomething else third\nat last the fourth"
+    texts = [(1, first), (2, f"{first}\nits own words stay here"), (2, "a short text"), (2, None)]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t or "")) for i, t in texts], SCHEMA)
+    left = {(r.doc_id, r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {(1, first, len(first)), (2, "its own words stay here", 23), (2, "a short text", 12), (2, None, 0)}
+
+
 def test_pipeline_on_no_documents(spark, no_docs, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
