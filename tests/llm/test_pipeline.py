@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.conftest import SCHEMA, words
+from tests.llm.conftest import SCHEMA, edits, linked_texts, words
 
 
 def test_pipeline(spark, docs, rows, tmp_path):
@@ -36,6 +36,13 @@ def test_lines_are_cut_from_the_right_one_of_two_texts_with_one_id(spark):
     assert left == {(1, first, len(first)), (2, "its own words stay here", 23), (2, "a short text", 12), (2, None, 0)}
 
 
+def test_one_of_each_group_is_kept_among_many_edits_of_one_text(spark):
+    texts = edits(1500, changed=5)
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == set(linked_texts(texts, width=5))
+
+
 def test_pipeline_on_no_documents(spark, no_docs, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
