@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,6 +37,20 @@ def test_words_that_share_prefixes():
     assert CODEC.encode([text])[0] == b"".join(i.to_bytes(4, "little") for i in ids_of(text))
 
 
+def test_many_different_words_take_little_memory():
+    # Made-up words, all different.
+    draw = random.Random(2)
+    texts = [" ".join("".join(draw.choices("aehinst", k=11)) for _ in range(20_000)) for _ in range(12)]
+    tracemalloc.start()
+    try:
+        for text in texts:
+            CODEC.encode([text])
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 40e6
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.sampled_from(["<|endoftext|>", "it's", "ÅΣ", "\x1c", "\x85", "İ", "</w>", "e", "́"])))
 def test_any_text(parts):
