@@ -158,6 +158,13 @@ def test_short_lines_and_scripts_without_spaces(spark):
     ]
 
 
+def test_a_line_is_measured_once_not_for_each_word(spark, capsys):
+    near = spark.createDataFrame([(1, "one line of words")], "place long, line string")
+    lines._neighbourhood(near, 12).explain()
+    plan = capsys.readouterr().out  # the last step comes first
+    assert 0 <= plan.find("Generate posexplode(") < plan.find("replace(line")
+
+
 def test_empty_tables(no_docs, spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert repeated_strings.remove_repeated_strings(no_docs).count() == 0
